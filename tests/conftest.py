@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -85,10 +86,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None).isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
+    if isinstance(v, (pd.Timestamp, dt.date, dt.datetime)) or type(v).__name__ == "datetime64":
+        return pd.Timestamp(v).tz_localize(None).isoformat()
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

@@ -6,6 +6,7 @@ from wardscope.functions.expressions import (
     r0,
     r1,
     r2,
+    r1_exact,
     one_decimal_text,
     title_words,
     safe_ratio,
@@ -18,6 +19,7 @@ __all__ = [
     "r0",
     "r1",
     "r2",
+    "r1_exact",
     "one_decimal_text",
     "title_words",
     "safe_ratio",

@@ -54,6 +54,11 @@ def r2(c: str | Column) -> Column:
     return _scaled_rint(c, 2)
 
 
+def r1_exact(c: str | Column) -> Column:
+    """r1 of a decimal value, half to even on the exact value; returned as a double."""
+    return F.bround(col_of(c), 1).cast("double")
+
+
 def one_decimal_text(c: str | Column) -> Column:
     """Text with one decimal that rounds the exact binary value, without grouping commas."""
     return F.call_function("format_number", col_of(c).cast("double"), F.lit("0.0"))

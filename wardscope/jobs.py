@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscope.operators import fairness
+from wardscope.operators import breakdowns, disparity, fairness, profile, recommend, summary
 from wardscope.operators.cube import complaint_cube
 from wardscope.sources.tables import read_table
 
@@ -55,3 +55,157 @@ def resolution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.fairness_by_month(_complaints(spark, data_dir))
+
+
+# --- headline, quality ----------------------------------------------------------
+
+def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.summary_stats(_cube(spark, data_dir))
+
+
+def approx_summary_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.approx_summary_distinct(_complaints(spark, data_dir))
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.data_quality_profile(_complaints(spark, data_dir))
+
+
+def status_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.status_vocabulary(_cube(spark, data_dir))
+
+
+# --- breakdowns -------------------------------------------------------------------
+
+def backlog_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.backlog_by_neighborhood(_cube(spark, data_dir))
+
+
+def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.category_resolution(_cube(spark, data_dir))
+
+
+def resolution_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.resolution_cells(_cube(spark, data_dir))
+
+
+def resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.resolution_matrix(_cube(spark, data_dir))
+
+
+def severity_delay_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.severity_delay_points(_cube(spark, data_dir))
+
+
+def backlog_aging(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    return breakdowns.backlog_aging(_complaints(spark, data_dir), as_of)
+
+
+def neighborhood_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.neighborhood_report_card(_cube(spark, data_dir))
+
+
+# --- disparity --------------------------------------------------------------------
+
+def income_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.income_band_stats(_cube(spark, data_dir))
+
+
+def disparity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.disparity_ratio(_cube(spark, data_dir))
+
+
+def disparity_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.disparity_alert(_cube(spark, data_dir))
+
+
+def disparity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.disparity_by_category(_cube(spark, data_dir))
+
+
+def disparity_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.disparity_trend_monthly(_complaints(spark, data_dir))
+
+
+def band_gap_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.band_gap_by_severity(_cube(spark, data_dir))
+
+
+def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.approx_band_percentiles(_complaints(spark, data_dir))
+
+
+def approx_neighborhood_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disparity.approx_neighborhood_percentiles(_complaints(spark, data_dir))
+
+
+# --- recommendations ----------------------------------------------------------------
+
+def recommend_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_reallocation(_cube(spark, data_dir))
+
+
+def recommend_category_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_category_review(_cube(spark, data_dir))
+
+
+def recommend_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommend_backlog(_cube(spark, data_dir))
+
+
+def recommendations(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    return recommend.recommendations(_cube(spark, data_dir), limit)
+
+
+def recommendations_filtered(spark: SparkSession, data_dir: str, neighborhood: str = "Ward 1",
+                             limit: int = 5) -> DataFrame:
+    return recommend.recommendations_filtered(_cube(spark, data_dir), neighborhood, limit)
+
+
+def recommendations_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.recommendations_by_neighborhood(_cube(spark, data_dir))
+
+
+# --- filters and profiles -------------------------------------------------------------
+
+def filter_combined(spark: SparkSession, data_dir: str, **criteria) -> DataFrame:
+    params = dict(neighborhood="Ward 7", category="pothole", status="resolved",
+                  start_date="2025-01-01", end_date="2025-06-30", min_severity=3)
+    params.update(criteria)
+    return profile.filter_complaints(_complaints(spark, data_dir), **params)
+
+
+def filter_text(spark: SparkSession, data_dir: str, neighborhood: str = "ward 7", category: str = "POTHOLE",
+                status: str = "Resolved") -> DataFrame:
+    return profile.filter_complaints(_complaints(spark, data_dir), neighborhood=neighborhood,
+                                     category=category, status=status)
+
+
+def filter_dates(spark: SparkSession, data_dir: str, start_date: str = "2025-03-01",
+                 end_date: str = "2025-03-31") -> DataFrame:
+    return profile.filter_complaints(_complaints(spark, data_dir), start_date=start_date, end_date=end_date)
+
+
+def filter_severity(spark: SparkSession, data_dir: str, min_severity: int = 4) -> DataFrame:
+    return profile.filter_complaints(_complaints(spark, data_dir), min_severity=min_severity)
+
+
+def complaint_profile(spark: SparkSession, data_dir: str, neighborhood: str | None = "Ward 7",
+                      category: str | None = None, status: str | None = None, min_severity: int = 3) -> DataFrame:
+    req = profile.ComplaintRequest(neighborhood=neighborhood, category=category, status=status,
+                                   min_severity=min_severity)
+    return profile.complaint_profile(_cube(spark, data_dir), req)
+
+
+def profile_counts(spark: SparkSession, data_dir: str, neighborhood: str | None = None,
+                   category: str | None = "pothole", status: str | None = None, min_severity: int = 2) -> DataFrame:
+    req = profile.ComplaintRequest(neighborhood=neighborhood, category=category, status=status,
+                                   min_severity=min_severity)
+    return profile.profile_counts(_cube(spark, data_dir), req)
+
+
+def profile_sample(spark: SparkSession, data_dir: str, neighborhood: str | None = "Ward 7",
+                   category: str | None = None, status: str | None = "pending", min_severity: int = 0) -> DataFrame:
+    req = profile.ComplaintRequest(neighborhood=neighborhood, category=category, status=status,
+                                   min_severity=min_severity)
+    return profile.profile_sample(_complaints(spark, data_dir), req)

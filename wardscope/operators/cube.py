@@ -53,13 +53,27 @@ def rows_as_cube(complaints: DataFrame, extra_keys: dict[str, Column] | None = N
     )
 
 
+# Sums of durations and severities are exact decimals: means such as 32.95 sit
+# exactly on a rounding boundary, and a float sum, whose last bits depend on
+# partition order, would round them either way.  The sums run over cube cells,
+# not complaints, so the decimal arithmetic costs next to nothing.
+EXACT = "decimal(24,6)"
+
+
 def weighted_sum(value: str | Column, when: Column | None = None) -> Column:
-    """Sum of ``value`` over the rows a cell stands for (value * n), optionally only where ``when``."""
+    """Exact sum of ``value`` over the rows a cell stands for (value * n), optionally only where ``when``."""
     v = F.col(value) if isinstance(value, str) else value
-    term = v.cast("double") * F.col("n")
+    term = v.cast(EXACT) * F.col("n")
     return F.sum(term if when is None else F.when(when, term))
 
 
+def exact_mean(total: str | Column, count: str | Column) -> Column:
+    """total / count as a decimal (exact to 6 places), null when count is 0 or null."""
+    t = F.col(total) if isinstance(total, str) else total
+    c = F.col(count) if isinstance(count, str) else count
+    return F.try_divide(t, F.nullif(c, F.lit(0)).cast("decimal(20,0)"))
+
+
 def weighted_count(value: str | Column | None = None, when: Column | None = None) -> Column:
     """Rows (n) where ``value`` is not null and ``when`` holds; bigint, 0 when none."""
     cond = F.lit(True)

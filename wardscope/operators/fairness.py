@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
-from wardscope.functions import is_open, is_resolved, r1, r2
-from wardscope.operators.cube import complaint_cube, weighted_count, weighted_sum
+from wardscope.functions import is_open, is_resolved, r1, r1_exact, r2
+from wardscope.operators.cube import complaint_cube, exact_mean, weighted_count, weighted_sum
 
 SCORE_COLUMNS: tuple[str, ...] = (
     "position", "neighborhood", "income_band", "total_complaints", "pending_complaints",
@@ -73,17 +73,18 @@ def score_cells(
     scope_window = Window.partitionBy(*part)
     nb = nb.withColumn(
         "baseline_days",
-        F.try_divide(F.sum("days_sum").over(scope_window), F.sum("days_n").over(scope_window)),
+        exact_mean(F.sum("days_sum").over(scope_window), F.sum("days_n").over(scope_window)),
     )
 
     open_keys = (part if opens_in_partition else []) + ["neighborhood"]
     opens = cube.where(is_open()).groupBy(*open_keys).agg(F.sum("n").alias("open_rows"))
     nb = nb.join(opens, on=open_keys, how="left")
 
-    mean = F.try_divide(F.col("days_sum"), F.nullif(F.col("days_n"), F.lit(0)))
+    mean = exact_mean("days_sum", "days_n")
+    baseline = F.col("baseline_days").cast("double")
     ratio = (
         F.when(mean.isNull(), F.lit(None).cast("double"))
-        .when(F.col("baseline_days") > 0, mean / F.col("baseline_days"))
+        .when(baseline > 0, mean.cast("double") / baseline)
         .otherwise(F.lit(1.0))
     )
     nb = nb.withColumn("ratio_raw", ratio)
@@ -96,8 +97,8 @@ def score_cells(
     )
     return (
         nb.withColumn("pending_complaints", F.coalesce(F.col("open_rows"), F.lit(0)).cast("bigint"))
-        .withColumn("avg_resolution_days", r1(mean))
-        .withColumn("avg_severity", r1(F.try_divide(F.col("sev_sum"), F.nullif(F.col("sev_n"), F.lit(0)))))
+        .withColumn("avg_resolution_days", r1_exact(mean))
+        .withColumn("avg_severity", r1_exact(exact_mean("sev_sum", "sev_n")))
         .withColumn("deviation_ratio", r2(F.col("ratio_raw")))
         .withColumn("fairness_score", score)
         .withColumn("is_disadvantaged", F.coalesce(F.col("ratio_raw") > F.lit(config.disadvantaged_ratio), F.lit(False)))
@@ -160,7 +161,7 @@ def _headline(scored: DataFrame, partition: Sequence[str]) -> DataFrame:
         F.when(F.col("neighborhoods_scored") > 0,
                F.rint(F.col("score_tenths") / F.col("neighborhoods_scored")) / F.lit(10.0)
                ).alias("overall_fairness_score"),
-        r1("baseline_days").alias("global_avg_resolution_days"),
+        r1_exact("baseline_days").alias("global_avg_resolution_days"),
         F.col("most_disadvantaged"),
         F.col("neighborhoods_scored").cast("bigint").alias("neighborhoods_scored"),
     )
@@ -238,10 +239,11 @@ _SCORED_SQL = """
 WITH res AS (
   SELECT * FROM complaints WHERE status = 'resolved' {scope}
 ), g AS (
-  SELECT avg(resolution_days) AS g FROM res
+  SELECT sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS g, sum(CAST(resolution_days AS DECIMAL(18,3))) AS g_sum, count(resolution_days) AS g_n FROM res
 ), nb AS (
   SELECT neighborhood, count(*) AS total_complaints,
-         avg(resolution_days) AS mean_days, avg(severity) AS mean_sev,
+         sum(CAST(resolution_days AS DECIMAL(18,3))) AS sum_days, count(resolution_days) AS n_days, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS mean_days,
+         sum(severity) AS sum_sev, count(severity) AS n_sev,
          first(income_band ORDER BY id ASC, income_band ASC NULLS FIRST) AS income_band
   FROM res WHERE neighborhood IS NOT NULL GROUP BY neighborhood
 ), opens AS (
@@ -265,8 +267,8 @@ FAIRNESS_SCORES_SQL = _SCORED_SQL.format(scope="") + """
 SELECT CAST(row_number() OVER (ORDER BY fairness_score, neighborhood) AS BIGINT) AS position,
        neighborhood, income_band, CAST(total_complaints AS BIGINT) AS total_complaints,
        CAST(pending_complaints AS BIGINT) AS pending_complaints,
-       round_even(mean_days * 10, 0) / 10 AS avg_resolution_days,
-       round_even(mean_sev * 10, 0) / 10 AS avg_severity,
+       round_even(sum_days * 10 / n_days, 0) / 10 AS avg_resolution_days,
+       round_even(sum_sev * 10 / n_sev, 0) / 10 AS avg_severity,
        round_even(ratio * 100, 0) / 100 AS deviation_ratio,
        fairness_score, coalesce(ratio > 1.3, false) AS is_disadvantaged
 FROM scored
@@ -276,8 +278,8 @@ FAIRNESS_BY_POTHOLE_SQL = _SCORED_SQL.format(scope="AND lower(category) = 'potho
 SELECT CAST(row_number() OVER (ORDER BY fairness_score, neighborhood) AS BIGINT) AS position,
        neighborhood, income_band, CAST(total_complaints AS BIGINT) AS total_complaints,
        CAST(pending_complaints AS BIGINT) AS pending_complaints,
-       round_even(mean_days * 10, 0) / 10 AS avg_resolution_days,
-       round_even(mean_sev * 10, 0) / 10 AS avg_severity,
+       round_even(sum_days * 10 / n_days, 0) / 10 AS avg_resolution_days,
+       round_even(sum_sev * 10 / n_sev, 0) / 10 AS avg_severity,
        round_even(ratio * 100, 0) / 100 AS deviation_ratio,
        fairness_score, coalesce(ratio > 1.3, false) AS is_disadvantaged
 FROM scored
@@ -287,7 +289,7 @@ FAIRNESS_OVERALL_SQL = _SCORED_SQL.format(scope="") + """
 SELECT CASE WHEN count(s.neighborhood) > 0
             THEN round_even(sum(CAST(round_even(s.fairness_score * 10, 0) AS BIGINT)) / count(s.neighborhood), 0) / 10
        END AS overall_fairness_score,
-       round_even(max(g.g) * 10, 0) / 10 AS global_avg_resolution_days,
+       round_even(max(g.g_sum) * 10 / max(g.g_n), 0) / 10 AS global_avg_resolution_days,
        arg_min(s.neighborhood, (s.fairness_score, s.neighborhood)) AS most_disadvantaged,
        'all categories' AS category_filter,
        CAST(count(s.neighborhood) AS BIGINT) AS neighborhoods_scored
@@ -301,9 +303,9 @@ FROM scored
 """
 
 RESOLUTION_RANKING_SQL = _SCORED_SQL.format(scope="") + """
-SELECT CAST(row_number() OVER (ORDER BY round_even(mean_days * 10, 0) / 10 ASC NULLS LAST, neighborhood) AS BIGINT)
+SELECT CAST(row_number() OVER (ORDER BY round_even(sum_days * 10 / n_days, 0) / 10 ASC NULLS LAST, neighborhood) AS BIGINT)
          AS position,
-       neighborhood, round_even(mean_days * 10, 0) / 10 AS avg_resolution_days, income_band
+       neighborhood, round_even(sum_days * 10 / n_days, 0) / 10 AS avg_resolution_days, income_band
 FROM scored
 """
 
@@ -312,10 +314,11 @@ WITH res AS (
   SELECT *, lower(category) AS category_filter FROM complaints
   WHERE status = 'resolved' AND category IS NOT NULL
 ), g AS (
-  SELECT category_filter, avg(resolution_days) AS g FROM res GROUP BY category_filter
+  SELECT category_filter, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS g, sum(CAST(resolution_days AS DECIMAL(18,3))) AS g_sum, count(resolution_days) AS g_n FROM res GROUP BY category_filter
 ), nb AS (
   SELECT category_filter, neighborhood, count(*) AS total_complaints,
-         avg(resolution_days) AS mean_days, avg(severity) AS mean_sev,
+         sum(CAST(resolution_days AS DECIMAL(18,3))) AS sum_days, count(resolution_days) AS n_days, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS mean_days,
+         sum(severity) AS sum_sev, count(severity) AS n_sev,
          first(income_band ORDER BY id ASC, income_band ASC NULLS FIRST) AS income_band
   FROM res WHERE neighborhood IS NOT NULL GROUP BY category_filter, neighborhood
 ), opens AS (
@@ -338,8 +341,8 @@ SELECT category_filter,
          AS position,
        neighborhood, income_band, CAST(total_complaints AS BIGINT) AS total_complaints,
        CAST(pending_complaints AS BIGINT) AS pending_complaints,
-       round_even(mean_days * 10, 0) / 10 AS avg_resolution_days,
-       round_even(mean_sev * 10, 0) / 10 AS avg_severity,
+       round_even(sum_days * 10 / n_days, 0) / 10 AS avg_resolution_days,
+       round_even(sum_sev * 10 / n_sev, 0) / 10 AS avg_severity,
        round_even(ratio * 100, 0) / 100 AS deviation_ratio,
        fairness_score, coalesce(ratio > 1.3, false) AS is_disadvantaged
 FROM scored
@@ -350,12 +353,12 @@ WITH res AS (
   SELECT *, lower(category) AS category_filter FROM complaints
   WHERE status = 'resolved' AND category IS NOT NULL
 ), g AS (
-  SELECT category_filter, avg(resolution_days) AS g FROM res GROUP BY category_filter
+  SELECT category_filter, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS g, sum(CAST(resolution_days AS DECIMAL(18,3))) AS g_sum, count(resolution_days) AS g_n FROM res GROUP BY category_filter
 ), nb AS (
-  SELECT category_filter, neighborhood, avg(resolution_days) AS mean_days
+  SELECT category_filter, neighborhood, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS mean_days
   FROM res WHERE neighborhood IS NOT NULL GROUP BY category_filter, neighborhood
 ), scored AS (
-  SELECT g.category_filter, g.g, nb.neighborhood,
+  SELECT g.category_filter, g.g, g.g_sum, g.g_n, nb.neighborhood,
          CASE WHEN nb.neighborhood IS NULL THEN NULL
               WHEN mean_days IS NULL THEN 100.0::DOUBLE
               ELSE least(100.0::DOUBLE, greatest(0.0::DOUBLE, round_even((100.0::DOUBLE - abs(
@@ -367,7 +370,7 @@ SELECT category_filter,
        CASE WHEN count(neighborhood) > 0
             THEN round_even(sum(CAST(round_even(fairness_score * 10, 0) AS BIGINT)) / count(neighborhood), 0) / 10
        END AS overall_fairness_score,
-       round_even(max(g) * 10, 0) / 10 AS global_avg_resolution_days,
+       round_even(max(g_sum) * 10 / max(g_n), 0) / 10 AS global_avg_resolution_days,
        arg_min(neighborhood, (fairness_score, neighborhood)) AS most_disadvantaged,
        CAST(count(neighborhood) AS BIGINT) AS neighborhoods_scored
 FROM scored GROUP BY category_filter
@@ -380,9 +383,9 @@ WITH base AS (
 ), res AS (
   SELECT * FROM base WHERE status = 'resolved'
 ), g AS (
-  SELECT month, avg(resolution_days) AS g FROM res GROUP BY month
+  SELECT month, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS g, sum(CAST(resolution_days AS DECIMAL(18,3))) AS g_sum, count(resolution_days) AS g_n FROM res GROUP BY month
 ), nb AS (
-  SELECT month, neighborhood, count(*) AS total_complaints, avg(resolution_days) AS mean_days
+  SELECT month, neighborhood, count(*) AS total_complaints, sum(CAST(resolution_days AS DECIMAL(18,3))) AS sum_days, count(resolution_days) AS n_days, sum(CAST(resolution_days AS DECIMAL(18,3))) / count(resolution_days) AS mean_days
   FROM res WHERE neighborhood IS NOT NULL GROUP BY month, neighborhood
 ), opens AS (
   SELECT month, neighborhood, count(*) AS open_rows FROM base
@@ -395,7 +398,7 @@ WITH base AS (
 )
 SELECT month, neighborhood, CAST(total_complaints AS BIGINT) AS total_complaints,
        CAST(pending_complaints AS BIGINT) AS pending_complaints,
-       round_even(mean_days * 10, 0) / 10 AS avg_resolution_days,
+       round_even(sum_days * 10 / n_days, 0) / 10 AS avg_resolution_days,
        round_even(ratio * 100, 0) / 100 AS deviation_ratio,
        CASE WHEN ratio IS NULL THEN 100.0::DOUBLE
             ELSE least(100.0::DOUBLE, greatest(0.0::DOUBLE,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscope.operators import breakdowns, disparity, fairness, profile, recommend, summary
+from wardscope.operators import breakdowns, disparity, fairness, ledger, profile, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
 from wardscope.sources.tables import read_table
 
@@ -209,3 +209,63 @@ def profile_sample(spark: SparkSession, data_dir: str, neighborhood: str | None
     req = profile.ComplaintRequest(neighborhood=neighborhood, category=category, status=status,
                                    min_severity=min_severity)
     return profile.profile_sample(_complaints(spark, data_dir), req)
+
+
+# --- ledger ----------------------------------------------------------------------------
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_build(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
+
+
+def ledger_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_citations(_table(spark, data_dir, "calls"))
+
+
+def ledger_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_affected(_table(spark, data_dir, "calls"))
+
+
+def ledger_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_count(_table(spark, data_dir, "ledger"))
+
+
+def ledger_latest(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
+    return ledger.ledger_latest(_table(spark, data_dir, "ledger"), limit)
+
+
+def ledger_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_attention(_table(spark, data_dir, "ledger"))
+
+
+def ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_totals(_table(spark, data_dir, "ledger"))
+
+
+def ledger_function_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_function_usage(_table(spark, data_dir, "ledger"))
+
+
+def ledger_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_activity_daily(_table(spark, data_dir, "ledger"))
+
+
+# --- calls and requests -------------------------------------------------------------------
+
+def request_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_arguments(_table(spark, data_dir, "calls"))
+
+
+def call_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.call_failures(_table(spark, data_dir, "calls"))
+
+
+def decisions_without_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.decisions_without_calls(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
+
+
+def orphan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.orphan_calls(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscope.operators import breakdowns, disparity, fairness, ledger, profile, recommend, requests, summary
+from wardscope.operators import breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
 from wardscope.sources.tables import read_table
 
@@ -269,3 +269,25 @@ def decisions_without_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.orphan_calls(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
+
+
+# --- export hygiene ------------------------------------------------------------------------
+
+def complaint_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.complaint_latest(_complaints(spark, data_dir))
+
+
+def duplicate_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_complaints(_complaints(spark, data_dir))
+
+
+def neighborhood_band_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.neighborhood_band_conflicts(_cube(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_complaints(spark, data_dir))
+
+
+def resolution_days_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resolution_days_consistency(_complaints(spark, data_dir))

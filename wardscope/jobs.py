@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscope.operators import breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
+from wardscope.session import scratch_path
+from wardscope.sources import csv_ingest
 from wardscope.sources.tables import read_table
 
 
@@ -291,3 +293,18 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_days_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resolution_days_consistency(_complaints(spark, data_dir))
+
+
+# --- CSV export ingest ----------------------------------------------------------------------
+
+def complaint_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw export rows: write typed rows and the quarantine under ``out_dir`` (a fresh
+    folder under the checkpoint root by default) and return the typed rows as written."""
+    out = out_dir or scratch_path(spark, "csv-load")
+    rows = _table(spark, data_dir, "complaint_text")
+    csv_ingest.ingest_export(rows, f"{out}/complaints", f"{out}/quarantine", mode="overwrite")
+    return spark.read.parquet(f"{out}/complaints")
+
+
+def complaint_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_ingest.quarantine_rows(_table(spark, data_dir, "complaint_text"))

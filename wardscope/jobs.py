@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscope.operators import breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
+from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
@@ -308,3 +308,9 @@ def complaint_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def complaint_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest.quarantine_rows(_table(spark, data_dir, "complaint_text"))
+
+
+# --- bulk answers -----------------------------------------------------------------------------
+
+def batch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.batch_profiles(_table(spark, data_dir, "calls"), _cube(spark, data_dir))

@@ -9,9 +9,11 @@ report is usually run with and can be passed as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
+from wardscope.plans import dashboard, dispatch, reports
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
 from wardscope.sources.tables import read_table
@@ -314,3 +316,24 @@ def complaint_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.batch_profiles(_table(spark, data_dir, "calls"), _cube(spark, data_dir))
+
+
+def batch_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dispatch.batch_dispatch(_table(spark, data_dir, "calls"), _complaints(spark, data_dir))
+
+
+# --- multi-report jobs ---------------------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every dashboard table under ``out_dir`` (a fresh folder under the checkpoint root by
+    default) and return the headline row."""
+    return dashboard.dashboard_refresh(_complaints(spark, data_dir), out_dir or scratch_path(spark, "dashboard"))
+
+
+def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four report documents under ``out_dir`` and return them as (report, document)."""
+    out = out_dir or scratch_path(spark, "reports")
+    cube = complaint_cube(_complaints(spark, data_dir)).checkpoint(eager=True)
+    docs = reports.report_documents(cube)
+    reports.write_documents(docs, out)
+    return spark.read.text(out).select(F.col("report"), F.col("value").alias("document"))

@@ -165,3 +165,9 @@ def test_ledger_latest_all_entries_numbered(spark, sf_dir):
 def test_ledger_latest_rejects_negative(spark, sf_dir):
     with pytest.raises(ValueError):
         jobs.ledger_latest(spark, sf_dir, limit=-1)
+
+
+def test_attention_vs_fairness_matches_sql(spark, sf_dir, odd_dir):
+    from wardscope.operators import fairness
+    for data_dir in (sf_dir, odd_dir):
+        assert_same(jobs.attention_vs_fairness(spark, data_dir), duck(data_dir, fairness.ATTENTION_VS_FAIRNESS_SQL))

@@ -337,3 +337,7 @@ def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     docs = reports.report_documents(cube)
     reports.write_documents(docs, out)
     return spark.read.text(out).select(F.col("report"), F.col("value").alias("document"))
+
+
+def attention_vs_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.attention_vs_fairness(_cube(spark, data_dir), _table(spark, data_dir, "ledger"))

@@ -407,3 +407,14 @@ SELECT month, neighborhood, CAST(total_complaints AS BIGINT) AS total_complaints
        coalesce(ratio > 1.3, false) AS is_disadvantaged
 FROM rated
 """
+
+ATTENTION_VS_FAIRNESS_SQL = _SCORED_SQL.format(scope="").rstrip() + """
+, m AS (
+  SELECT x AS neighborhood, count(*) AS mentions FROM (SELECT unnest(neighborhoods_affected) AS x FROM ledger)
+  WHERE x IS NOT NULL GROUP BY x
+), t AS (SELECT sum(mentions) AS total FROM m)
+SELECT s.neighborhood, s.fairness_score, coalesce(s.ratio > 1.3, false) AS is_disadvantaged,
+       CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions,
+       CASE WHEN coalesce(t.total, 0) > 0 THEN coalesce(m.mentions, 0) / t.total END AS attention_share
+FROM scored s LEFT JOIN m USING (neighborhood) CROSS JOIN t
+"""

@@ -224,3 +224,22 @@ WITH d AS (
 SELECT d.day, entries, calls, citations, CAST(coalesce(n.neighborhoods, 0) AS BIGINT) AS neighborhoods
 FROM d LEFT JOIN n USING (day)
 """
+
+
+def attention_vs_fairness(cube: DataFrame, ledger: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each scored neighborhood's fairness beside how often the ledger names it (exact text)."""
+    from wardscope.operators.fairness import fairness_scores
+
+    scores = fairness_scores(cube, config).select("neighborhood", "fairness_score", "is_disadvantaged")
+    mentions = _mentions(ledger).where(F.col("neighborhood").isNotNull()).groupBy("neighborhood") \
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    # One row per distinct name, so the total is a small window.
+    # A global aggregate: one row.
+    total = mentions.agg(F.sum("mentions").alias("total"))
+    joined = scores.join(mentions.select("neighborhood", "mentions"), "neighborhood", "left").crossJoin(total)
+    m = F.coalesce(F.col("mentions"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "neighborhood", "fairness_score", "is_disadvantaged", m.alias("mentions"),
+        F.when(F.coalesce(F.col("total"), F.lit(0)) > 0, m / F.col("total")).alias("attention_share"),
+    )
+

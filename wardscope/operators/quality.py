@@ -121,6 +121,14 @@ def upsert_complaints(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(*out, F.when(applies, F.col("u_updated_at")).alias("updated_at"))
 
 
+def merge_updates(store, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into a complaints ``SnapshotStore``: read the current snapshot, write the
+    merged table as the next snapshot and return it.  Merging the same updates again writes an
+    identical snapshot."""
+    current = store.current()
+    return store.write_next(upsert_complaints(current, updates))
+
+
 def unknown_update_ids(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     """One row: update rows (and distinct ids) naming no complaint."""
     ids = complaints.select("id").distinct()

@@ -47,6 +47,10 @@ COMPLAINT_TEXT_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in TEXT_FIELDS]
 )
 
+MERGED_COMPLAINTS_SCHEMA = T.StructType(
+    COMPLAINTS_SCHEMA.fields + [T.StructField("updated_at", T.TimestampNTZType())]
+)
+
 DECISIONS_SCHEMA = T.StructType([
     T.StructField("decision_key", T.LongType()),
     T.StructField("logged_at", T.TimestampNTZType()),

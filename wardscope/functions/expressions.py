@@ -87,3 +87,26 @@ def title_words(c: str | Column) -> Column:
         lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _MAX_LEN))),
     )
     return F.when(col_of(c).isNotNull(), F.array_join(cased, ""))
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ's wall-clock value, read as UTC.
+
+    Unlike a cast to TIMESTAMP, this does not depend on the session time zone,
+    so orderings and day windows built on it agree in every session.
+    """
+    ts = col_of(c)
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    clock = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + clock + seconds
+
+
+def wall_event(c: str | Column) -> Column:
+    """A TIMESTAMP for event-time operators (watermarks, windows) holding the NTZ wall clock as UTC."""
+    return F.timestamp_micros(wall_micros(c))
+
+
+def wall_day(event: str | Column) -> Column:
+    """The calendar date of a ``wall_event`` timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(event)) / F.lit(86_400_000_000)).cast("int"))

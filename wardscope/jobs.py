@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, profile, quality, recommend, requests, summary
+from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, models, profile, quality, recommend, requests, summary
 from wardscope.operators.cube import complaint_cube
 from wardscope.plans import dashboard, dispatch, reports
 from wardscope.session import scratch_path
@@ -341,3 +341,13 @@ def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def attention_vs_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.attention_vs_fairness(_cube(spark, data_dir), _table(spark, data_dir, "ledger"))
+
+
+# --- predictions ---------------------------------------------------------------------------------
+
+def resolution_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.resolution_days_model(_complaints(spark, data_dir))
+
+
+def underserved_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.underserved_forecast(_complaints(spark, data_dir))

@@ -27,6 +27,12 @@ def _cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaint_cube(_complaints(spark, data_dir))
 
 
+def _shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cube written once to the checkpoint folder, for reports that read it in several
+    branches: complaints are then scanned once however many branches the plan has."""
+    return _cube(spark, data_dir).checkpoint(eager=True)
+
+
 # --- fairness -----------------------------------------------------------------
 
 def fairness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,7 @@ def backlog_aging(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 0
 
 
 def neighborhood_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    return breakdowns.neighborhood_report_card(_cube(spark, data_dir))
+    return breakdowns.neighborhood_report_card(_shared_cube(spark, data_dir))
 
 
 # --- disparity --------------------------------------------------------------------
@@ -158,16 +164,16 @@ def recommend_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    return recommend.recommendations(_cube(spark, data_dir), limit)
+    return recommend.recommendations(_shared_cube(spark, data_dir), limit)
 
 
 def recommendations_filtered(spark: SparkSession, data_dir: str, neighborhood: str = "Ward 1",
                              limit: int = 5) -> DataFrame:
-    return recommend.recommendations_filtered(_cube(spark, data_dir), neighborhood, limit)
+    return recommend.recommendations_filtered(_shared_cube(spark, data_dir), neighborhood, limit)
 
 
 def recommendations_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommendations_by_neighborhood(_cube(spark, data_dir))
+    return recommend.recommendations_by_neighborhood(_shared_cube(spark, data_dir))
 
 
 # --- filters and profiles -------------------------------------------------------------
@@ -333,14 +339,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four report documents under ``out_dir`` and return them as (report, document)."""
     out = out_dir or scratch_path(spark, "reports")
-    cube = complaint_cube(_complaints(spark, data_dir)).checkpoint(eager=True)
+    cube = _shared_cube(spark, data_dir)
     docs = reports.report_documents(cube)
     reports.write_documents(docs, out)
     return spark.read.text(out).select(F.col("report"), F.col("value").alias("document"))
 
 
 def attention_vs_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.attention_vs_fairness(_cube(spark, data_dir), _table(spark, data_dir, "ledger"))
+    return ledger.attention_vs_fairness(_shared_cube(spark, data_dir), _table(spark, data_dir, "ledger"))
 
 
 # --- predictions ---------------------------------------------------------------------------------

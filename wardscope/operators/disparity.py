@@ -49,22 +49,43 @@ def band_position(band: Column, config: AuditConfig = DEFAULT_CONFIG) -> Column:
 
 def income_band_stats(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per non-null band over resolved rows: r1 mean and median days, r1 mean severity,
-    count, and rows waiting strictly more than the long-wait cut-off."""
+    count, and rows waiting strictly more than the long-wait cut-off.
+
+    One pass: resolved cells are folded to (band, days) value counts; windows per
+    band give the cumulative counts for the exact median, and the same rows give
+    the sums, so the plan has a single branch.
+    """
     resolved = cube.where(is_resolved() & F.col("income_band").isNotNull())
-    stats = resolved.groupBy("income_band").agg(
-        weighted_sum("resolution_days").alias("days_sum"),
-        weighted_count("resolution_days").alias("days_n"),
+    values = resolved.groupBy("income_band", "resolution_days").agg(
+        F.sum("n").alias("c"),
         weighted_sum("severity").alias("sev_sum"),
         weighted_count("severity").alias("sev_n"),
-        F.sum("n").cast("bigint").alias("total_complaints"),
-        weighted_count(when=F.col("resolution_days") > F.lit(config.long_wait_days)).alias("complaints_over_14_days"),
     )
-    medians = exact_median(resolved, ["income_band"])
-    return stats.join(medians, "income_band", "left").select(
+    known = F.col("resolution_days").isNotNull()
+    w_run = Window.partitionBy("income_band").orderBy(F.col("resolution_days").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = Window.partitionBy("income_band")
+    ranked = values.withColumn("cum", F.sum(F.when(known, F.col("c")).otherwise(F.lit(0))).over(w_run)) \
+                   .withColumn("valued", F.sum(F.when(known, F.col("c")).otherwise(F.lit(0))).over(w_all))
+    lo = F.floor((F.col("valued") + 1) / 2)
+    hi = F.floor(F.col("valued") / 2) + 1
+    stats = ranked.groupBy("income_band").agg(
+        F.sum(F.when(known, F.col("resolution_days").cast(EXACT) * F.col("c"))).alias("days_sum"),
+        F.sum(F.when(known, F.col("c"))).alias("days_n"),
+        F.sum("sev_sum").alias("sev_sum"),
+        F.sum("sev_n").alias("sev_n"),
+        F.sum("c").cast("bigint").alias("total_complaints"),
+        F.coalesce(F.sum(F.when(F.col("resolution_days") > F.lit(config.long_wait_days), F.col("c"))), F.lit(0))
+         .cast("bigint").alias("complaints_over_14_days"),
+        F.min(F.when(known & (F.col("cum") >= lo), F.col("resolution_days"))).alias("_lo"),
+        F.min(F.when(known & (F.col("cum") >= hi), F.col("resolution_days"))).alias("_hi"),
+    )
+    median = (F.col("_lo").cast(EXACT) + F.col("_hi").cast(EXACT)) / F.lit(2)
+    return stats.select(
         "income_band",
         band_position(F.col("income_band"), config).alias("position"),
         r1_exact(exact_mean("days_sum", "days_n")).alias("avg_resolution_days"),
-        r1_exact("median").alias("median_resolution_days"),
+        r1_exact(median).alias("median_resolution_days"),
         r1_exact(exact_mean("sev_sum", "sev_n")).alias("avg_severity"),
         "total_complaints",
         "complaints_over_14_days",

@@ -52,33 +52,37 @@ def score_cells(
     """
     part = list(partition)
     in_scope = is_resolved() if scope is None else (is_resolved() & scope)
-    # Level 1: (partition, neighborhood, band) sums and counts; level 2 folds bands
-    # and keeps the band of the smallest id (ties: smallest band, null first).
-    by_band = cube.where(in_scope).groupBy(*part, "neighborhood", "income_band").agg(
-        F.sum("n").alias("total"),
-        weighted_sum("resolution_days").alias("days_sum"),
-        weighted_count("resolution_days").alias("days_n"),
-        weighted_sum("severity").alias("sev_sum"),
-        weighted_count("severity").alias("sev_n"),
-        F.min("min_id").alias("min_id"),
+    # One aggregate over the cube carries every population the score needs:
+    # in-scope resolved rows (sums, counts, smallest id per band) and open rows.
+    by_band = cube.groupBy(*part, "neighborhood", "income_band").agg(
+        weighted_count(when=in_scope).alias("total"),
+        weighted_sum("resolution_days", when=in_scope).alias("days_sum"),
+        weighted_count("resolution_days", when=in_scope).alias("days_n"),
+        weighted_sum("severity", when=in_scope).alias("sev_sum"),
+        weighted_count("severity", when=in_scope).alias("sev_n"),
+        F.min(F.when(in_scope, F.col("min_id"))).alias("min_id"),
+        weighted_count(when=is_open()).alias("open_rows"),
     )
+    # Fold bands, keeping the band of the smallest in-scope id (ties: smallest band, null first).
     nb = by_band.groupBy(*part, "neighborhood").agg(
         F.sum("total").cast("bigint").alias("total_complaints"),
         F.sum("days_sum").alias("days_sum"),
         F.sum("days_n").alias("days_n"),
         F.sum("sev_sum").alias("sev_sum"),
         F.sum("sev_n").alias("sev_n"),
-        F.min_by("income_band", F.struct("min_id", "income_band")).alias("income_band"),
+        F.min_by("income_band", F.when(F.col("min_id").isNotNull(), F.struct("min_id", "income_band"))).alias("income_band"),
+        F.sum("open_rows").alias("open_rows"),
     )
+    # Windows over one row per (partition, neighborhood): the scope's baseline, and, when
+    # open counts ignore the partition, the neighborhood's opens across all partitions.
     scope_window = Window.partitionBy(*part)
     nb = nb.withColumn(
         "baseline_days",
         exact_mean(F.sum("days_sum").over(scope_window), F.sum("days_n").over(scope_window)),
     )
-
-    open_keys = (part if opens_in_partition else []) + ["neighborhood"]
-    opens = cube.where(is_open()).groupBy(*open_keys).agg(F.sum("n").alias("open_rows"))
-    nb = nb.join(opens, on=open_keys, how="left")
+    if part and not opens_in_partition:
+        nb = nb.withColumn("open_rows", F.sum("open_rows").over(Window.partitionBy("neighborhood")))
+    nb = nb.where(F.col("total_complaints") > 0)
 
     mean = exact_mean("days_sum", "days_n")
     baseline = F.col("baseline_days").cast("double")

@@ -13,6 +13,7 @@ CASES = [
     ("neighborhood_band_conflicts", quality.NEIGHBORHOOD_BAND_CONFLICTS_SQL),
     ("late_arrivals", quality.LATE_ARRIVALS_SQL),
     ("resolution_days_consistency", quality.RESOLUTION_DAYS_CONSISTENCY_SQL),
+    ("complaint_update_orphans", quality.COMPLAINT_UPDATE_ORPHANS_SQL),
 ]
 
 

@@ -51,12 +51,11 @@ def test_ledger_append_numbers_after_largest_id_and_reruns_once(spark, tmp_path)
 def test_unfinished_batch_is_rewritten_whole(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
     store.append(_entries(spark, [1, 2]), batch=1)
-    # Simulate a stop mid-write: a batch folder with data but no commit marker.
-    partial = store._batches().path(2)
-    _entries(spark, [3]).withColumn("id", F.lit(99).cast("bigint")).select(*store.read().columns) \
-        .write.mode("overwrite").parquet(partial)
+    # Simulate a stop mid-write: an attempt folder with data but no commit marker.
+    partial = store._batches().write(2, _entries(spark, [3]).withColumn("id", F.lit(99).cast("bigint"))
+                                     .select(*store.read().columns))
     import os
-    os.remove(os.path.join(partial, "_SUCCESS"))
+    os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
     assert store.read().count() == 2
     store.append(_entries(spark, [3, 4]), batch=2)
     assert sorted(r.id for r in store.read().collect()) == [1, 2, 3, 4]

@@ -310,7 +310,7 @@ def complaint_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder under the checkpoint root by default) and return the typed rows as written."""
     out = out_dir or scratch_path(spark, "csv-load")
     rows = _table(spark, data_dir, "complaint_text")
-    csv_ingest.ingest_export(rows, f"{out}/complaints", f"{out}/quarantine", mode="overwrite")
+    csv_ingest.ingest_export(rows, f"{out}/complaints", f"{out}/quarantine", mode="errorifexists")
     return spark.read.parquet(f"{out}/complaints")
 
 
@@ -357,3 +357,18 @@ def resolution_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underserved_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.underserved_forecast(_complaints(spark, data_dir))
+
+
+def resolution_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out mean absolute error of the duration model beside the pair-mean baseline."""
+    return models.model_report(_complaints(spark, data_dir))
+
+
+def underserved_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighborhood forecast replayed month by month against what happened next."""
+    return models.forecast_backtest(_complaints(spark, data_dir))
+
+
+def complaint_update_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes that name no known complaint: rows and distinct ids."""
+    return quality.unknown_update_ids(_complaints(spark, data_dir), _table(spark, data_dir, "complaint_updates"))

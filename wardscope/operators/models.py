@@ -87,7 +87,7 @@ def resolution_days_model(complaints: DataFrame, min_rows: int = 50) -> DataFram
 
 
 def pair_mean_baseline(complaints: DataFrame) -> DataFrame:
-    """The reference predictor: training mean of the exact (neighborhood, category) pair, else
+    """The baseline predictor: training mean of the exact (neighborhood, category) pair, else
     the overall training mean.  One prediction per held-out id."""
     rows = labelled_rows(complaints)
     train = rows.where(~is_test())

@@ -219,3 +219,8 @@ SELECT b.id, b.category, b.neighborhood, b.income_band, b.severity,
        CASE WHEN u.updated_at > b.received_at THEN u.updated_at END AS updated_at
 FROM base b LEFT JOIN upd u USING (id)
 """
+
+COMPLAINT_UPDATE_ORPHANS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS update_rows, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM complaint_updates WHERE id NOT IN (SELECT id FROM complaints WHERE id IS NOT NULL)
+"""

@@ -34,11 +34,12 @@ def report_tables(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> dict
 
 
 def dashboard_refresh(complaints: DataFrame, out_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write every report table under ``out_dir`` and return the one-row headline."""
+    """Write every report table under ``out_dir`` (a folder that does not exist yet) and return
+    the one-row headline."""
     spark = complaints.sparkSession
     cube = complaint_cube(complaints).checkpoint(eager=True)
     for name, table in report_tables(cube, config).items():
-        table.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        table.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     read = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in REPORT_TABLES}
 
     head = read["summary"].select("total_complaints", "resolved", "pending", "resolution_rate")

@@ -9,6 +9,7 @@ from the written tables, so each figure agrees with the tables of the same run.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,15 @@ def dashboard_refresh(complaints: DataFrame, out_dir: str, config: AuditConfig =
     the one-row headline."""
     spark = complaints.sparkSession
     cube = complaint_cube(complaints).checkpoint(eager=True)
-    for name, table in report_tables(cube, config).items():
-        table.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    tables = report_tables(cube, config)
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+
+    # The report jobs are independent and each is small once the cube exists, so they
+    # are submitted together and share the executors instead of queueing one by one.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables))
     read = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in REPORT_TABLES}
 
     head = read["summary"].select("total_complaints", "resolved", "pending", "resolution_rate")

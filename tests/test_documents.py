@@ -103,3 +103,23 @@ def test_dispatch_answers_each_call(spark, sf_dir):
             assert doc == summary_doc
         else:
             assert "income_band_comparison" in doc
+
+
+def test_recommendations_by_neighborhood_equal_substring_search(spark, sf_dir, odd_dir):
+    from wardscope.operators import recommend
+    from wardscope.operators.cube import complaint_cube
+    from wardscope.sources.tables import read_table
+    for data_dir in (sf_dir, odd_dir):
+        complaints = read_table(spark, data_dir, "complaints")
+        cube = complaint_cube(complaints)
+        entries = sorted(_rows(recommend._numbered(recommend.recommendation_list(cube), None)),
+                         key=lambda r: r["position"])
+        names = {r.neighborhood for r in complaints.select("neighborhood").distinct().collect()} - {None}
+        got = {r.neighborhood: r for r in jobs.recommendations_by_neighborhood(spark, data_dir).collect()}
+        assert set(got) == names
+        for name in names:
+            kept = [e for e in entries if name.lower() in e["action"].lower()]
+            r = got[name]
+            assert r.total_recommendations == len(kept), name
+            assert list(r.actions) == [e["action"] for e in kept[:5]], name
+            assert r.high_priority == sum(1 for e in kept if e["priority"] == "HIGH"), name

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_open, is_resolved, r1_exact
+from wardscope.functions.expressions import wall_micros
 from wardscope.operators.cube import exact_mean, weighted_count, weighted_sum
 from wardscope.operators.fairness import resolution_ranking, score_cells, tier
 
@@ -85,7 +86,7 @@ def backlog_aging(complaints: DataFrame, as_of: str | dt.datetime = "2026-01-01
     0-7 (negative ages too), 8-30, 31-90, over_90, and 'unknown' without a date.
     """
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
-    age_micros = F.unix_micros(as_of_lit.cast("timestamp")) - F.unix_micros(F.col("date_reported").cast("timestamp"))
+    age_micros = wall_micros(as_of_lit) - wall_micros("date_reported")
     age = F.floor(age_micros / F.lit(_MICROS_PER_DAY))
     bucket = (
         F.when(F.col("date_reported").isNull(), F.lit("unknown"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardscope.functions.expressions import wall_micros
 from wardscope.sources.tables import COMPLAINT_COLUMNS
 
 _MICROS_PER_DAY = 86_400_000_000.0
@@ -19,9 +20,8 @@ _CHANGED = ("status", "date_resolved", "resolution_days", "citizen_feedback")
 
 
 def _day_gap(later: str, earlier: str) -> Column:
-    """(later - earlier) in days as a double; null if either is null."""
-    return (F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))) \
-        / F.lit(_MICROS_PER_DAY)
+    """(later - earlier) in days as a double, on wall-clock values; null if either is null."""
+    return (wall_micros(later) - wall_micros(earlier)) / F.lit(_MICROS_PER_DAY)
 
 
 def _current_rows(df: DataFrame, key: str, time_col: str, value_cols: list[str]) -> DataFrame:

@@ -233,7 +233,6 @@ def attention_vs_fairness(cube: DataFrame, ledger: DataFrame, config: AuditConfi
     scores = fairness_scores(cube, config).select("neighborhood", "fairness_score", "is_disadvantaged")
     mentions = _mentions(ledger).where(F.col("neighborhood").isNotNull()).groupBy("neighborhood") \
         .agg(F.count(F.lit(1)).alias("mentions"))
-    # One row per distinct name, so the total is a small window.
     # A global aggregate: one row.
     total = mentions.agg(F.sum("mentions").alias("total"))
     joined = scores.join(mentions.select("neighborhood", "mentions"), "neighborhood", "left").crossJoin(total)

@@ -94,7 +94,8 @@ def pair_mean_baseline(complaints: DataFrame) -> DataFrame:
     pairs = train.groupBy("neighborhood", "category").agg(F.avg("resolution_days").alias("pair_mean"))
     overall = train.agg(F.avg("resolution_days").alias("overall_mean"))
     test = rows.where(is_test())
-    joined = test.join(pairs, ["neighborhood", "category"], "left").crossJoin(overall)
+    # `overall` is a global aggregate: one row.
+    joined = test.join(pairs, ["neighborhood", "category"], "left").crossJoin(F.broadcast(overall))
     return joined.groupBy("id").agg(F.max_by(F.coalesce("pair_mean", "overall_mean"),
                                              F.struct("received_at", "resolution_days")).alias("predicted_days"))
 
@@ -112,6 +113,7 @@ def model_report(complaints: DataFrame, min_rows: int = 50) -> DataFrame:
     model = held_out_error(complaints, resolution_days_model(complaints, min_rows)).select(
         F.col("mae").alias("model_mae"), F.col("rows").alias("test_rows"))
     base = held_out_error(complaints, pair_mean_baseline(complaints)).select(F.col("mae").alias("baseline_mae"))
+    # Both sides are global aggregates: one row each.
     return model.crossJoin(base)
 
 

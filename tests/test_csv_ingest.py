@@ -7,6 +7,7 @@ import re
 import pandas as pd
 
 from wardscope import jobs
+from wardscope.sources.csv_ingest import load_complaint_rows
 from wardscope.config import NULL_TOKENS
 
 DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?")
@@ -67,3 +68,23 @@ def test_csv_load_and_quarantine_match_rules(spark, sf_dir, odd_dir):
                        r.date_resolved, r.resolution_days, r.citizen_feedback)
                 assert got == typed, (key, got, typed)
         assert len(loaded) + len(quarantined) + headers == len(text)
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    from wardscope.sources.csv_ingest import read_export_csv
+    from wardscope.sources.tables import COMPLAINTS_SCHEMA, TEXT_FIELDS
+    # Made-up complaints; feedback with a comma, doubled quotes and a line break.
+    t = dt.datetime(2025, 2, 3, 4, 5, 6)
+    rows = [
+        (1, "pothole", "Ward 1", "low", 3, "resolved", t, t + dt.timedelta(days=2), 2.0, 'deep, "very" deep', t),
+        (2, "noise", "Ward 2", "high", None, "pending", t, None, None, "line one\nline two", t),
+        (-3, "garbage", None, "medium", 5, "in_progress", dt.datetime(2024, 2, 29), None, 1.5, None, t),
+    ]
+    src = spark.createDataFrame(rows, COMPLAINTS_SCHEMA).select(*TEXT_FIELDS)
+    folder = str(tmp_path / "export")
+    src.coalesce(1).write.options(header=True, escape='"', quote='"',
+                                  timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(folder)
+    text = read_export_csv(spark, folder, multi_line=True)
+    assert text.where(text.source_file.isNull()).count() == 0
+    loaded = load_complaint_rows(text).select(*TEXT_FIELDS)
+    assert sorted(loaded.collect()) == sorted(src.collect())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, models, profile, quality, recommend, requests, summary
-from wardscope.operators.cube import complaint_cube
+from wardscope.operators.cube import complaint_cube, rows_as_cube
 from wardscope.plans import dashboard, dispatch, reports
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
@@ -24,13 +24,15 @@ def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complaint_cube(_complaints(spark, data_dir))
+    """Complaints as one-row cube cells, for a single report: its own aggregation then combines
+    map-side at the report's grain, which is coarser than the cube's."""
+    return rows_as_cube(_complaints(spark, data_dir))
 
 
 def _shared_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cube written once to the checkpoint folder, for reports that read it in several
-    branches: complaints are then scanned once however many branches the plan has."""
-    return _cube(spark, data_dir).checkpoint(eager=True)
+    """The cube aggregated once and written to the checkpoint folder, for reports that read it
+    in several branches: complaints are then scanned once however many branches the plan has."""
+    return complaint_cube(_complaints(spark, data_dir)).checkpoint(eager=True)
 
 
 # --- fairness -----------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_resolved, r1_exact
-from wardscope.operators.cube import EXACT, complaint_cube, exact_mean, weighted_count, weighted_sum
+from wardscope.operators.cube import EXACT, exact_mean, rows_as_cube, weighted_count, weighted_sum
 from wardscope.operators.fairness import report_month
 
 
@@ -164,7 +164,7 @@ def disparity_by_category(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG)
 
 def disparity_trend_monthly(complaints: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Low-over-high ratio and alert for each report month with a resolved row."""
-    cube = complaint_cube(
+    cube = rows_as_cube(
         complaints.where(F.col("date_reported").isNotNull() & is_resolved()),
         extra_keys={"month": report_month()},
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_open, is_resolved, r1, r1_exact, r2
-from wardscope.operators.cube import complaint_cube, exact_mean, weighted_count, weighted_sum
+from wardscope.operators.cube import exact_mean, rows_as_cube, weighted_count, weighted_sum
 
 SCORE_COLUMNS: tuple[str, ...] = (
     "position", "neighborhood", "income_band", "total_complaints", "pending_complaints",
@@ -226,7 +226,7 @@ def report_month(date_col: str = "date_reported") -> Column:
 
 def fairness_by_month(complaints: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scores recomputed for each report month: that month's resolved rows, baseline and open rows."""
-    cube = complaint_cube(
+    cube = rows_as_cube(
         complaints.where(F.col("date_reported").isNotNull()),
         extra_keys={"month": report_month()},
     )

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.conftest import assert_same, duck
 from wardscope import jobs
 from wardscope.operators import fairness

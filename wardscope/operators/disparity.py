@@ -20,26 +20,6 @@ from wardscope.operators.cube import EXACT, exact_mean, rows_as_cube, weighted_c
 from wardscope.operators.fairness import report_month
 
 
-def exact_median(cube: DataFrame, keys: Sequence[str], value: str = "resolution_days") -> DataFrame:
-    """Exact median of ``value`` per group of ``keys``, averaging the two middle values
-    for an even count, from (group, value) counts rather than from raw rows.
-
-    Values are first folded to distinct (group, value) pairs with counts; a window
-    per group then finds the two middle ranks from cumulative counts.  No task
-    holds more than the distinct values of one group.
-    """
-    counts = cube.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum("n").alias("c"))
-    w_all = Window.partitionBy(*keys)
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum", F.sum("c").over(w_run)).withColumn("total", F.sum("c").over(w_all))
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
-    return ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("cum") >= hi, F.col(value))).alias("_hi"),
-    ).select(*keys, ((F.col("_lo").cast(EXACT) + F.col("_hi").cast(EXACT)) / F.lit(2)).alias("median"))
-
-
 def band_position(band: Column, config: AuditConfig = DEFAULT_CONFIG) -> Column:
     """1, 2, 3 for low, medium, high; 0 for any other spelling."""
     return F.coalesce(

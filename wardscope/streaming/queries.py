@@ -202,6 +202,7 @@ def read_disparity_alert(spark: SparkSession, store: str) -> DataFrame:
 
 _ENTRY_SCHEMA = T.StructType([T.StructField("decision_key", T.LongType())] + LEDGER_SCHEMA.fields
                              + [T.StructField("batch", T.LongType())])
+_MARK_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_id", T.LongType())])
 
 
 def ledger_stream(decisions: DataFrame, calls: DataFrame, store: str, checkpoint: str,
@@ -227,21 +228,31 @@ def ledger_stream(decisions: DataFrame, calls: DataFrame, store: str, checkpoint
         raw_d = FolderLog(spark, f"{store}/decisions", DECISIONS_SCHEMA)
         raw_c = FolderLog(spark, f"{store}/calls", CALLS_SCHEMA)
         entries = FolderLog(spark, f"{store}/entries", _ENTRY_SCHEMA)
+        marks = FolderLog(spark, f"{store}/high_water", _MARK_SCHEMA)
         raw_d.write(batch_id, batch.where(F.col("kind") == "d").select(*DECISIONS_SCHEMA.fieldNames()))
         raw_c.write(batch_id, batch.where(F.col("kind") == "c").select(*CALLS_SCHEMA.fieldNames()))
+        offset = int(marks.latest_before(batch_id).agg(F.max("max_id")).first()[0] or 0)
+        lo, hi = batch.agg(F.min("decision_key"), F.max("decision_key")).first()
+        if lo is None:
+            marks.write(batch_id, spark.createDataFrame([(batch_id, offset)], _MARK_SCHEMA))
+            return
+        # Decision keys grow with logging time, so history is read only over this batch's key
+        # range: the range test reaches the Parquet scan and skips files outside it.
+        in_range = F.col("decision_key").between(F.lit(lo), F.lit(hi))
         touched = batch.select("decision_key").distinct()
-        upto = [n for n in raw_d.committed() if n <= batch_id]
-        all_d = raw_d.read(upto).join(touched, "decision_key", "left_semi")
-        all_c = raw_c.read([n for n in raw_c.committed() if n <= batch_id]).join(touched, "decision_key", "left_semi")
+        upto_d = [n for n in raw_d.committed() if n <= batch_id]
+        upto_c = [n for n in raw_c.committed() if n <= batch_id]
+        all_d = raw_d.read(upto_d).where(in_range).join(touched, "decision_key", "left_semi")
+        all_c = raw_c.read(upto_c).where(in_range).join(touched, "decision_key", "left_semi")
         built = ledger_build(all_d, all_c)
-        prior = entries.read_before(batch_id)
-        ids = prior.select("decision_key", "id").distinct()
-        offset = int(prior.agg(F.max("id")).first()[0] or 0)
+        ids = entries.read_before(batch_id).where(in_range).select("decision_key", "id").distinct()
         known = built.join(ids, "decision_key", "inner")
         fresh = number_rows(built.join(ids, "decision_key", "left_anti"), [F.col("decision_key").asc()], "_n") \
             .withColumn("id", (F.lit(offset) + F.col("_n")).cast("bigint")).drop("_n")
         out = known.unionByName(fresh).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        entries.write(batch_id, out.select(*_ENTRY_SCHEMA.fieldNames()))
+        written = entries.write(batch_id, out.select(*_ENTRY_SCHEMA.fieldNames()))
+        top = spark.read.schema(_ENTRY_SCHEMA).parquet(written).agg(F.max("id")).first()[0]
+        marks.write(batch_id, spark.createDataFrame([(batch_id, max(offset, int(top or 0)))], _MARK_SCHEMA))
 
     return _run(both.writeStream.foreachBatch(fold), checkpoint, available_now)
 

@@ -64,7 +64,7 @@ def test_dispatch_answers_each_call(spark, sf_dir):
     from wardscope.operators.cube import complaint_cube
     from wardscope.sources.tables import read_table
     cube = complaint_cube(read_table(spark, sf_dir, "complaints"))
-    entries = sorted(_rows(recommend._numbered(recommend.recommendation_list(cube), None)), key=lambda r: r["position"])
+    entries = sorted(_rows(recommend.numbered_entries(recommend.recommendation_list(cube), None)), key=lambda r: r["position"])
     fairness_cache, summary_doc = {}, _rows(jobs.summary_stats(spark, sf_dir))[0]
     for key, a in args.items():
         r = out[key]
@@ -112,7 +112,7 @@ def test_recommendations_by_neighborhood_equal_substring_search(spark, sf_dir, o
     for data_dir in (sf_dir, odd_dir):
         complaints = read_table(spark, data_dir, "complaints")
         cube = complaint_cube(complaints)
-        entries = sorted(_rows(recommend._numbered(recommend.recommendation_list(cube), None)),
+        entries = sorted(_rows(recommend.numbered_entries(recommend.recommendation_list(cube), None)),
                          key=lambda r: r["position"])
         names = {r.neighborhood for r in complaints.select("neighborhood").distinct().collect()} - {None}
         got = {r.neighborhood: r for r in jobs.recommendations_by_neighborhood(spark, data_dir).collect()}

@@ -72,7 +72,7 @@ def income_band_stats(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) ->
     )
 
 
-def _ratio(low: Column, high: Column) -> Column:
+def rounded_ratio(low: Column, high: Column) -> Column:
     """r1(low / high) on the rounded means, computed exactly; null when either is null or high is 0."""
     return r1_exact(F.try_divide(low.cast(EXACT), F.nullif(high.cast(EXACT), F.lit(0))))
 
@@ -93,7 +93,7 @@ def disparity_ratio(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> Da
         F.max(F.when(F.col("income_band") == high, F.col("avg_resolution_days"))).alias("high_avg"),
         F.max(F.when(F.col("income_band") == low, F.col("avg_severity"))).alias("low_severity"),
         F.max(F.when(F.col("income_band") == high, F.col("avg_severity"))).alias("high_severity"),
-    ).withColumn("disparity_ratio", _ratio(F.col("low_avg"), F.col("high_avg")))
+    ).withColumn("disparity_ratio", rounded_ratio(F.col("low_avg"), F.col("high_avg")))
     sentence = F.format_string(
         "Low-income neighborhoods wait %s times as long as high-income ones "
         "(mean severity %s for low, %s for high).",
@@ -132,7 +132,7 @@ def _grouped_disparity(cube: DataFrame, keys: Sequence[str], config: AuditConfig
     )
     g = g.withColumn("low_avg", r1_exact(exact_mean("low_sum", "low_days_n"))) \
          .withColumn("high_avg", r1_exact(exact_mean("high_sum", "high_days_n")))
-    g = g.withColumn("disparity_ratio", _ratio(F.col("low_avg"), F.col("high_avg")))
+    g = g.withColumn("disparity_ratio", rounded_ratio(F.col("low_avg"), F.col("high_avg")))
     return g.withColumn("alert", alert_expr(F.col("disparity_ratio"), F.col("low_avg"), F.col("high_avg"), config))
 
 

@@ -151,7 +151,9 @@ def fairness_by_each_category(cube: DataFrame, config: AuditConfig = DEFAULT_CON
     return _detail(score_each_category(cube, config), leading=["category_filter"])
 
 
-def _headline(scored: DataFrame, partition: Sequence[str]) -> DataFrame:
+def headline(scored: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Per partition of scored rows: mean of the rounded scores (summed as whole tenths), r1
+    baseline, lowest-scoring neighborhood and the number scored."""
     named = F.col("neighborhood").isNotNull()
     tenths = F.when(named, F.rint(F.col("fairness_score") * 10).cast("bigint"))
     out = scored.groupBy(*partition).agg(
@@ -178,7 +180,7 @@ def fairness_overall(cube: DataFrame, category: str | None = None,
     """
     scope = category_scope(category) if category else None
     scored = score_cells(cube, scope=scope, config=config)
-    head = _headline(scored, [])
+    head = headline(scored, [])
     # A global aggregate yields its one row even on an empty scope; the category
     # text is constant, so no join is needed.
     return head.select(
@@ -192,7 +194,7 @@ def fairness_overall(cube: DataFrame, category: str | None = None,
 
 def fairness_overall_by_category(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """``fairness_overall`` for every lower-cased category at once."""
-    return _headline(score_each_category(cube, config), ["category_filter"])
+    return headline(score_each_category(cube, config), ["category_filter"])
 
 
 def tier(score: Column, config: AuditConfig = DEFAULT_CONFIG) -> Column:

@@ -62,7 +62,7 @@ def dashboard_refresh(complaints: DataFrame, out_dir: str, config: AuditConfig =
     ratio = bands.agg(
         F.max(F.when(F.col("income_band") == F.lit(config.low_band), F.col("avg_resolution_days"))).alias("low_avg"),
         F.max(F.when(F.col("income_band") == F.lit(config.high_band), F.col("avg_resolution_days"))).alias("high_avg"),
-    ).select(disparity._ratio(F.col("low_avg"), F.col("high_avg")).alias("disparity_ratio"), "low_avg", "high_avg")
+    ).select(disparity.rounded_ratio(F.col("low_avg"), F.col("high_avg")).alias("disparity_ratio"), "low_avg", "high_avg")
     ratio = ratio.select("disparity_ratio",
                          disparity.alert_expr(F.col("disparity_ratio"), F.col("low_avg"), F.col("high_avg"), config)
                          .alias("alert"))

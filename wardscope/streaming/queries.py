@@ -16,7 +16,7 @@ from wardscope.functions import is_resolved, r1_exact
 from wardscope.functions.expressions import wall_day, wall_event, wall_micros
 from wardscope.functions.numbering import number_rows
 from wardscope.operators.cube import EXACT, exact_mean
-from wardscope.operators.disparity import _ratio, alert_expr
+from wardscope.operators.disparity import alert_expr, rounded_ratio
 from wardscope.operators.ledger import ledger_build
 from wardscope.sources.store import FolderLog
 from wardscope.sources.tables import (
@@ -184,7 +184,7 @@ def disparity_alert_stream(stream: DataFrame, store: str, checkpoint: str, confi
                                 F.max(F.when(F.col("income_band") == config.low_band, F.col("k"))))).alias("low_avg"),
             r1_exact(exact_mean(F.max(F.when(F.col("income_band") == config.high_band, F.col("s"))),
                                 F.max(F.when(F.col("income_band") == config.high_band, F.col("k"))))).alias("high_avg"),
-        ).withColumn("disparity_ratio", _ratio(F.col("low_avg"), F.col("high_avg")))
+        ).withColumn("disparity_ratio", rounded_ratio(F.col("low_avg"), F.col("high_avg")))
         row = row.withColumn("alert", alert_expr(F.col("disparity_ratio"), F.col("low_avg"), F.col("high_avg"), config))
         FolderLog(batch.sparkSession, store, _ALERT_SCHEMA).write(batch_id, row)
 

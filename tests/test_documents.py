@@ -123,3 +123,26 @@ def test_recommendations_by_neighborhood_equal_substring_search(spark, sf_dir, o
             assert r.total_recommendations == len(kept), name
             assert list(r.actions) == [e["action"] for e in kept[:5]], name
             assert r.high_priority == sum(1 for e in kept if e["priority"] == "HIGH"), name
+
+
+def test_report_card_agrees_with_the_single_reports(spark, sf_dir, odd_dir):
+    for data_dir in (sf_dir, odd_dir):
+        c = pd.read_parquet(os.path.join(data_dir, "complaints.parquet"))
+        c = c[c.neighborhood.notna()]
+        card = {r.neighborhood: r for r in jobs.neighborhood_report_card(spark, data_dir).collect()}
+        scores = {r.neighborhood: r for r in jobs.fairness_scores(spark, data_dir).collect()}
+        tiers = {r.neighborhood: r.tier for r in jobs.fairness_tiers(spark, data_dir).collect()}
+        ranks = {r.neighborhood: r.position for r in jobs.resolution_ranking(spark, data_dir).collect()}
+        backlog = {r.neighborhood: r.open_complaints for r in jobs.backlog_by_neighborhood(spark, data_dir).collect()}
+        assert set(card) == set(scores) | set(backlog)
+        for name, r in card.items():
+            rows = c[c.neighborhood == name]
+            resolved = rows[rows.status == "resolved"]
+            long_waits = int((resolved.resolution_days > 14).sum())
+            assert r.open_complaints == backlog.get(name, 0)
+            assert r.long_waits == long_waits
+            assert r.long_wait_share == (long_waits / len(resolved) if len(resolved) else None)
+            s = scores.get(name)
+            assert r.fairness_score == (s.fairness_score if s else None)
+            assert r.is_disadvantaged == (s.is_disadvantaged if s else None)
+            assert r.tier == tiers.get(name) and r.speed_rank == ranks.get(name)

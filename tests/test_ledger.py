@@ -171,3 +171,28 @@ def test_attention_vs_fairness_matches_sql(spark, sf_dir, odd_dir):
     from wardscope.operators import fairness
     for data_dir in (sf_dir, odd_dir):
         assert_same(jobs.attention_vs_fairness(spark, data_dir), duck(data_dir, fairness.ATTENTION_VS_FAIRNESS_SQL))
+
+
+def test_call_failures_match_brute_force(spark, sf_dir, odd_dir):
+    import pandas as pd
+    for data_dir in (sf_dir, odd_dir):
+        calls = pd.read_parquet(os.path.join(data_dir, "calls.parquet")).drop_duplicates(subset=["decision_key", "call_seq"])
+        expected = {}
+        for c in calls.itertuples():
+            _, err = brute_arguments(c.function_name, c.args_json)
+            failure = err
+            if failure is None:
+                doc = None
+                try:
+                    doc = json.loads(c.result_json) if c.result_json is not None else None
+                except ValueError:
+                    doc = None
+                if isinstance(doc, dict) and "error" in doc:
+                    failure = "error_result"
+                elif c.result_json is None:
+                    failure = "no_result"
+            if failure:
+                expected[(c.decision_key, c.call_seq)] = (c.function_name, failure)
+        got = {(r.decision_key, r.call_seq): (r.function_name, r.failure)
+               for r in jobs.call_failures(spark, data_dir).collect()}
+        assert got == expected

@@ -56,12 +56,11 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    alt = os.path.join(data_root(), "odd")
-    for p in (alt, path):
-        if os.path.isdir(p):
-            return p
-    pytest.skip("no odd tables next to the test data")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables in the test data folder")
+    return path
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -72,13 +72,14 @@ def pack_shard(documents: list[np.ndarray]) -> Iterator[tuple[int, int, int, int
     rests = np.flatnonzero(taken < lengths)
     if not len(rests):
         return
-    index = LexicalIndex([documents[k][taken[k]:] for k in rests])
+    remainders = [documents[k][taken[k]:] for k in rests]
+    index = LexicalIndex(remainders)
     free, seed = np.ones(len(rests), dtype=bool), 0
 
     def fill() -> Iterator[int]:
         """The seed, its neighbours, and then whatever is next."""
         yield seed
-        yield from index.neighbours(documents[rests[seed]][taken[rests[seed]] - lengths[rests[seed]]:], free)
+        yield from index.neighbours(remainders[seed], free)
         while True:
             following = int(np.argmax(free))
             if not free[following]:

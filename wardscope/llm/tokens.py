@@ -12,9 +12,12 @@ from functools import lru_cache
 import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Characters at which Python splits words but the tokenizer doesn't.
-UNUSUAL_SPACE = re.compile(r"[\x1c-\x1f]")
-KEPT_WORDS = 400_000
+# Characters at which Python splits words but the tokenizer doesn't, and a letter that Python
+# lower-cases by its neighbours.
+UNUSUAL = "\x1c\x1d\x1e\x1f\u03a3"
+# Full stops and commas that are part of a longer run of signs, which is one unit.
+SIGN_RUN = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
+KEPT_WORDS, JOINED_WORDS = 1_000_000, 4096
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -23,6 +26,19 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return file.read()
 
 
+class Words(dict):
+    """Numbers of words; a word not seen before gets the next number and is noted in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTokenizer:
     """Encodes texts to ids exactly as the tokenizer does without special tokens."""
 
@@ -32,43 +48,76 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.words = Words()
         self.ids, self.ends = np.empty(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words and append their ids."""
+    def encode_plain(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and the length of each.
+
+        Words of letters are encoded together, which is faster; the last id of each is marked
+        as closing a word. Should their number differ, the words are encoded one by one.
+        """
+        if all(map(str.isalpha, words)):
+            ids = self.encode_plain(" ".join(words))
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        known, filled = len(self.numbers), int(self.ends[len(self.numbers)])
-        ends = filled + np.cumsum([len(e) for e in encoded])
-        while len(self.ids) < ends[-1]:
+        return np.array([i for e in encoded for i in e], dtype=np.uint32), np.array([len(e) for e in encoded])
+
+    def learn(self) -> None:
+        """Encode the new words and append their ids in the order of their numbers."""
+        new, self.words.new = self.words.new, []
+        known = len(self.words) - len(new)
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new))
+        order = np.concatenate((np.flatnonzero(letters), np.flatnonzero(~letters)))
+        plain = int(letters.sum())
+        cuts = [*range(0, plain, JOINED_WORDS), *range(plain, len(new), JOINED_WORDS), len(new)]
+        parts = [self.encode_words([new[k] for k in order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        ids, lengths = (np.concatenate(side) for side in zip(*parts, strict=True))
+        sorted_ends = np.cumsum(lengths)
+        own_lengths, own_starts = np.empty(len(new), dtype=np.int64), np.empty(len(new), dtype=np.int64)
+        own_lengths[order], own_starts[order] = lengths, sorted_ends - lengths
+        ids = ids[ragged(own_starts, own_lengths)]
+        filled = int(self.ends[known])
+        while len(self.ids) < filled + len(ids):
             self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
-        while len(self.ends) <= known + len(words):
+        while len(self.ends) <= len(self.words):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-        self.ids[filled:ends[-1]] = np.fromiter((i for e in encoded for i in e), np.uint32, ends[-1] - filled)
-        self.ends[known + 1:known + 1 + len(words)] = ends
-        self.numbers.update(zip(words, range(known, known + len(words)), strict=True))
+        self.ids[filled:filled + len(ids)] = ids
+        self.ends[known + 1:len(self.words) + 1] = filled + np.cumsum(own_lengths)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; none for null."""
         if not text:
             return np.empty(0, dtype=np.uint32)
-        if UNUSUAL_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        if any(c in text for c in UNUSUAL):
+            return self.encode_plain(text)
+        text = text.lower()
+        if not SIGN_RUN.search(text):
+            text = text.replace(".", " .").replace(",", " ,")
         words = text.split()
-        new = set(words).difference(self.numbers)
-        if new:
-            if len(self.numbers) + len(new) > KEPT_WORDS and self.numbers:
-                self.forget()
-                new = set(words)
-            self.learn(list(new))
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        starts, ends = self.ends[numbers], self.ends[numbers + 1]
-        before = np.cumsum(ends - starts)
-        offsets = np.repeat(ends - before, ends - starts)
-        return self.ids[offsets + np.arange(len(offsets))]
+        if len(self.words) > KEPT_WORDS:
+            self.forget()
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if self.words.new:
+            self.learn()
+        starts = self.ends[numbers]
+        return self.ids[ragged(starts, self.ends[numbers + 1] - starts)]
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of runs that begin at ``starts``, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 @lru_cache(maxsize=2)

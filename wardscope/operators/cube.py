@@ -68,10 +68,14 @@ def weighted_sum(value: str | Column, when: Column | None = None) -> Column:
 
 
 def exact_mean(total: str | Column, count: str | Column) -> Column:
-    """total / count as a decimal (exact to 6 places), null when count is 0 or null."""
+    """total / count as a decimal with 19 places, null when count is 0 or null.
+
+    With fewer than 10^12 rows no mean is nearer than that to a rounding boundary without
+    lying on it, so rounding and comparing the quotient equals doing so with the true mean.
+    """
     t = F.col(total) if isinstance(total, str) else total
     c = F.col(count) if isinstance(count, str) else count
-    return F.try_divide(t, F.nullif(c, F.lit(0)).cast("decimal(20,0)"))
+    return F.try_divide(t.cast("decimal(22,6)"), F.nullif(c, F.lit(0)).cast("decimal(12,0)"))
 
 
 def weighted_count(value: str | Column | None = None, when: Column | None = None) -> Column:

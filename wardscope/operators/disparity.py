@@ -95,15 +95,14 @@ def disparity_ratio(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> Da
         F.max(F.when(F.col("income_band") == high, F.col("avg_severity"))).alias("high_severity"),
     ).withColumn("disparity_ratio", rounded_ratio(F.col("low_avg"), F.col("high_avg")))
     sentence = F.format_string(
-        "Low-income neighborhoods wait %s times as long as high-income ones "
-        "(mean severity %s for low, %s for high).",
+        "Mean days, low over high band: %s. Mean severity: low %s, high %s.",
         F.col("disparity_ratio"),
         F.coalesce(F.col("low_severity").cast("string"), F.lit("n/a")),
         F.coalesce(F.col("high_severity").cast("string"), F.lit("n/a")),
     )
     summary = F.when(
         F.col("disparity_ratio").isNull() | (F.col("disparity_ratio") == F.lit(0.0)),
-        F.lit("Insufficient data to compare low- and high-income resolution times."),
+        F.lit("No ratio: a band has no resolved complaints with days above zero."),
     ).otherwise(sentence)
     return row.select("low_avg", "high_avg", "low_severity", "high_severity", "disparity_ratio",
                       summary.alias("disparity_summary"))

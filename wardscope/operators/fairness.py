@@ -76,19 +76,20 @@ def score_cells(
     # Windows over one row per (partition, neighborhood): the scope's baseline, and, when
     # open counts ignore the partition, the neighborhood's opens across all partitions.
     scope_window = Window.partitionBy(*part)
-    nb = nb.withColumn(
-        "baseline_days",
-        exact_mean(F.sum("days_sum").over(scope_window), F.sum("days_n").over(scope_window)),
-    )
+    nb = nb.withColumn("scope_sum", F.sum("days_sum").over(scope_window)) \
+           .withColumn("scope_n", F.sum("days_n").over(scope_window)) \
+           .withColumn("baseline_days", exact_mean("scope_sum", "scope_n"))
     if part and not opens_in_partition:
         nb = nb.withColumn("open_rows", F.sum("open_rows").over(Window.partitionBy("neighborhood")))
     nb = nb.where(F.col("total_complaints") > 0)
 
     mean = exact_mean("days_sum", "days_n")
     baseline = F.col("baseline_days").cast("double")
+    # From sums and counts, not from means: a ratio of exactly 1.3 must not come out above it.
+    product = lambda total, count: F.col(total).cast("decimal(22,6)") * F.col(count).cast("decimal(12,0)")
     ratio = (
         F.when(mean.isNull(), F.lit(None).cast("double"))
-        .when(baseline > 0, mean.cast("double") / baseline)
+        .when(baseline > 0, product("days_sum", "scope_n").cast("double") / product("scope_sum", "days_n").cast("double"))
         .otherwise(F.lit(1.0))
     )
     nb = nb.withColumn("ratio_raw", ratio)

@@ -30,7 +30,13 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 def neighborhoods_in(result: Column) -> Column:
     """Names a cited result mentions: each object's 'neighborhood' in a 'neighborhood_breakdown'
-    array and each key of a 'by_neighborhood' object.  Null, non-JSON and error results give []."""
+    array and each key of a 'by_neighborhood' object.  Null results, text that is not one whole
+    JSON object, and objects with an 'error' key give []."""
+    # Parsed as the only item of an array, because the parser ignores text after a lone object.
+    items = F.from_json(F.concat(F.lit("["), result, F.lit("]")), "array<string>")
+    usable = (F.size(items) == 1) & F.coalesce(
+        ~F.array_contains(F.json_object_keys(result), "error"), F.lit(False))
+    result = F.when(usable, result)
     breakdown = F.from_json(F.get_json_object(result, "$.neighborhood_breakdown"), "array<string>")
     names = F.transform(F.coalesce(breakdown, F.array().cast("array<string>")),
                         lambda item: F.get_json_object(item, "$.neighborhood"))

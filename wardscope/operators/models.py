@@ -41,7 +41,7 @@ def is_test(id_col: str = "id") -> Column:
     return F.pmod(F.col(id_col), F.lit(10)) == 0
 
 
-def fit_duration_model(train: DataFrame, min_rows: int = 50, accuracy: int = 10_000) -> list[DataFrame]:
+def fit_duration_model(train: DataFrame, accuracy: int = 10_000) -> list[DataFrame]:
     """Per back-off level, the median duration and row count of every feature group.
 
     Medians minimise absolute error within a group and ignore the long tail of
@@ -54,12 +54,15 @@ def fit_duration_model(train: DataFrame, min_rows: int = 50, accuracy: int = 10_
             F.count(F.lit(1)).alias(f"n{i}"),
             F.percentile_approx("resolution_days", 0.5, accuracy).alias(f"m{i}"),
         )
-        tables.append(g.where(F.col(f"n{i}") >= min_rows) if keys else g)
+        tables.append(g)
     return tables
 
 
-def predict_durations(model: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
-    """Each row's prediction: the median of the finest level whose group has enough training rows.
+def predict_durations(model: Sequence[DataFrame], rows: DataFrame, parent_rows: int = 50) -> DataFrame:
+    """Each row's prediction: its groups' medians, blended from the coarsest level to the finest.
+
+    A group's median weighs as many rows as it was fitted on, the coarser prediction
+    ``parent_rows``, so small groups lean on what they are part of.
 
     Feature nulls form their own groups (null-safe joins), so every row gets a
     prediction; the last level (no keys) always applies.
@@ -72,18 +75,25 @@ def predict_durations(model: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
         else:
             # The overall level is a global aggregate: one row.
             out = out.crossJoin(F.broadcast(table))
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(LEVELS))])
+    pred = F.col(f"m{len(LEVELS) - 1}").cast("double")
+    for i in reversed(range(len(LEVELS) - 1)):
+        blend = (F.col(f"n{i}") * F.col(f"m{i}") + parent_rows * pred) / (F.col(f"n{i}") + parent_rows)
+        pred = F.coalesce(blend, pred)
     return out.withColumn("predicted_days", pred.cast("double")) \
         .drop(*[f"{p}{i}" for i in range(len(LEVELS)) for p in ("n", "m")])
 
 
-def resolution_days_model(complaints: DataFrame, min_rows: int = 50) -> DataFrame:
+# Which of an id's rows counts: the latest, ties by its features; the label has no say.
+_LATEST = ("received_at", "neighborhood", "category", "income_band", "severity", "month_of_year")
+
+
+def resolution_days_model(complaints: DataFrame, parent_rows: int = 50) -> DataFrame:
     """One prediction per distinct held-out id (its latest row's features), fitted on training rows only."""
     rows = labelled_rows(complaints)
-    model = fit_duration_model(rows.where(~is_test()), min_rows)
-    predicted = predict_durations(model, rows.where(is_test()))
+    model = fit_duration_model(rows.where(~is_test()))
+    predicted = predict_durations(model, rows.where(is_test()), parent_rows)
     return predicted.groupBy("id").agg(
-        F.max_by("predicted_days", F.struct("received_at", "resolution_days")).alias("predicted_days"))
+        F.max_by("predicted_days", F.struct(*_LATEST)).alias("predicted_days"))
 
 
 def pair_mean_baseline(complaints: DataFrame) -> DataFrame:
@@ -97,7 +107,7 @@ def pair_mean_baseline(complaints: DataFrame) -> DataFrame:
     # `overall` is a global aggregate: one row.
     joined = test.join(pairs, ["neighborhood", "category"], "left").crossJoin(F.broadcast(overall))
     return joined.groupBy("id").agg(F.max_by(F.coalesce("pair_mean", "overall_mean"),
-                                             F.struct("received_at", "resolution_days")).alias("predicted_days"))
+                                             F.struct(*_LATEST)).alias("predicted_days"))
 
 
 def held_out_error(complaints: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -105,8 +105,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def upsert_complaints(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     """Each complaint once with its current values: the latest export row, overwritten by the
-    latest change made after that row was received.  Applying the same updates to the result
-    gives the same result.
+    latest change made after that row was received.  Where ``complaints`` already carries
+    ``updated_at``, only later changes apply and the stored time stays otherwise, so batches of
+    updates give the same table in any order, however often they are applied.
 
     Both sides are reduced to one row per id by their own aggregation before the
     join, so the join is one-to-one and co-partitioned on id.
@@ -114,11 +115,16 @@ def upsert_complaints(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     base_cols = [c for c in complaints.columns if c in COMPLAINT_COLUMNS]
     base = complaint_latest(complaints.select(*base_cols)).drop("copies")
     upd = latest_updates(updates).select("id", *[F.col(c).alias(f"u_{c}") for c in ("updated_at", *_CHANGED)])
+    if "updated_at" in complaints.columns:
+        changed = complaints.groupBy("id").agg(F.max("updated_at").alias("stored_at"))
+        base = base.join(changed, "id", "left")
+    else:
+        base = base.withColumn("stored_at", F.lit(None).cast("timestamp_ntz"))
     joined = base.join(upd, "id", "left")
-    applies = F.coalesce(F.col("u_updated_at") > F.col("received_at"), F.lit(False))
+    applies = F.coalesce(F.col("u_updated_at") > F.greatest("received_at", "stored_at"), F.lit(False))
     out = [F.when(applies, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) if c in _CHANGED else F.col(c)
            for c in COMPLAINT_COLUMNS]
-    return joined.select(*out, F.when(applies, F.col("u_updated_at")).alias("updated_at"))
+    return joined.select(*out, F.when(applies, F.col("u_updated_at")).otherwise(F.col("stored_at")).alias("updated_at"))
 
 
 def merge_updates(store, updates: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from wardscope.config import NULL_TOKENS
 from wardscope.sources.tables import COMPLAINT_TEXT_SCHEMA, TEXT_FIELDS
 
-_DATE_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_WHOLE = r"^\s*[+-]?[0-9]+(\.0+)?\s*$"
+_DATE_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_WHOLE = r"^\s*[+-]?[0-9]+(\.0+)?\s*\z"
 
 TYPED_COLUMNS: tuple[str, ...] = (
     "source_file", "line_no", "id", "category", "neighborhood", "income_band", "severity", "status",

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_resolved, r1_exact
-from wardscope.functions.expressions import wall_day, wall_event, wall_micros
+from wardscope.functions.expressions import wall_micros
 from wardscope.functions.numbering import number_rows
 from wardscope.operators.cube import EXACT, exact_mean
 from wardscope.operators.disparity import alert_expr, rounded_ratio
@@ -38,27 +38,28 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # --- ingest ----------------------------------------------------------------------------------
 
-def ingest_complaints(stream: DataFrame, store: str, checkpoint: str, arrival_slack: str = "7 days",
+def ingest_complaints(stream: DataFrame, store: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Append each distinct complaint row once to the Parquet store at ``store``.
-
-    Two rows are the same only if all eleven columns are equal (nulls equal).  A
-    repeat carries the same received_at as its original, and rows arrive in
-    received_at order, so the dedupe state is kept only ``arrival_slack`` behind
-    the newest arrival: bounded state, while repeats in later batches or after a
-    restart are still dropped.  Late *reports* (old date_reported) are kept.
-    The file sink commits each batch exactly once.
+    """Append each distinct complaint row once to the store at ``store``, however late it comes.
+
+    Two rows are the same only if all eleven columns are equal (nulls equal).  A repeat
+    carries the same received_at as its original, so each batch is compared with the stored
+    rows of its own range of arrival times.  A batch that runs again after a stop is compared
+    with the batches before it and counts once.
     """
-    # Watermarks need a TIMESTAMP column; the stored columns stay TIMESTAMP_NTZ.
-    timed = stream.withColumn("_arrival", wall_event("received_at"))
-    distinct = timed.withWatermark("_arrival", arrival_slack) \
-        .dropDuplicates([*COMPLAINT_COLUMNS, "_arrival"]).drop("_arrival")
-    writer = distinct.writeStream.format("parquet").option("path", store).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log = FolderLog(batch.sparkSession, store, COMPLAINTS_SCHEMA)
+        rows = batch.select(*COMPLAINT_COLUMNS).persist()
+        first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        known = log.read_before(batch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        log.write(batch_id, rows.subtract(known))
+        rows.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(COMPLAINTS_SCHEMA).parquet(store)
+    return FolderLog(spark, store, COMPLAINTS_SCHEMA).read_before()
 
 
 # --- backlog counts --------------------------------------------------------------------------
@@ -133,30 +134,22 @@ _DAILY_SCHEMA = T.StructType([
 ])
 
 
-def daily_counts(stream: DataFrame, store: str, checkpoint: str, lateness: str = "210 days",
-                 available_now: bool = True) -> StreamingQuery:
+def daily_counts(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Complaints and resolved complaints per report day and category, late rows included.
 
-    The watermark on date_reported keeps each day's state ``lateness`` after the
-    newest report seen, so rows reported up to that long before they arrive are
-    still counted, and older days' state is dropped.  Update mode emits the
-    changed days; each micro-batch replaces them in the stored table.
+    Counts add up, so each micro-batch is counted by itself and added to the stored table.
+    No state is kept and no row is too late.  A batch that runs again after a stop starts
+    from the table before it.
     """
-    counted = (stream.where(F.col("date_reported").isNotNull())
-               .withColumn("_event", wall_event("date_reported"))
-               .withWatermark("_event", lateness)
-               .groupBy(F.window("_event", "1 day").alias("w"), "category")
-               .agg(F.count(F.lit(1)).alias("complaints"), F.count(F.when(is_resolved(), F.lit(1))).alias("resolved"))
-               .select(wall_day(F.col("w.start")).alias("day"), "category", "complaints", "resolved"))
-
     def fold(batch: DataFrame, batch_id: int) -> None:
         log = FolderLog(batch.sparkSession, store, _DAILY_SCHEMA)
-        prior = log.latest_before(batch_id)
-        keep = prior.join(batch, (prior["day"] == batch["day"]) & prior["category"].eqNullSafe(batch["category"]),
-                          "left_anti")
-        log.write(batch_id, keep.unionByName(batch.select(*_DAILY_SCHEMA.fieldNames())))
+        counted = (batch.where(F.col("date_reported").isNotNull())
+                   .groupBy(F.to_date("date_reported").alias("day"), "category")
+                   .agg(F.count(F.lit(1)).alias("complaints"), F.count_if(is_resolved()).alias("resolved")))
+        log.write(batch_id, log.latest_before(batch_id).unionByName(counted).groupBy("day", "category")
+                  .agg(F.sum("complaints").alias("complaints"), F.sum("resolved").alias("resolved")))
 
-    return _run(counted.writeStream.outputMode("update").foreachBatch(fold), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def read_daily_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -100,13 +100,3 @@ def wall_micros(c: str | Column) -> Column:
     clock = (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * 1_000_000
     seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     return day * 86_400_000_000 + clock + seconds
-
-
-def wall_event(c: str | Column) -> Column:
-    """A TIMESTAMP for event-time operators (watermarks, windows) holding the NTZ wall clock as UTC."""
-    return F.timestamp_micros(wall_micros(c))
-
-
-def wall_day(event: str | Column) -> Column:
-    """The calendar date of a ``wall_event`` timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(event)) / F.lit(86_400_000_000)).cast("int"))

@@ -104,6 +104,18 @@ def block_cuts(number: int, percent: int) -> np.ndarray:
     return np.array([((k << 64) // blocks) for k in range(1, blocks)], dtype=np.uint64)
 
 
+def least_content(size: int, blocks: int) -> int:
+    """N-grams that a position block must hold for its list to be used.
+
+    Blocks of six or more on average are all used, and every similar pair meets. Lower
+    thresholds make blocks small, and empty ones would join unrelated sets. A pair right at
+    the threshold then shares about 0.07 fuller blocks per n-gram, seven at 100.
+    """
+    if size < 20 or size >= 6 * blocks:
+        return 0
+    return 1 if size < 100 else 3
+
+
 def block_lists(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the index lists that a set enters: one for each position block's content."""
     number = 0
@@ -114,7 +126,8 @@ def block_lists(shingles: np.ndarray, percent: int) -> np.ndarray:
     for tag in (number, number + 1):
         ends = np.concatenate(([0], np.searchsorted(shingles, block_cuts(tag, percent)), [len(shingles)]))
         place = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64(tag << 32)
-        keys.append(mix(sums[ends[1:]] - sums[ends[:-1]] + mix(place)))
+        used = np.diff(ends) >= least_content(len(shingles), len(place))
+        keys.append(mix(sums[ends[1:]] - sums[ends[:-1]] + mix(place))[used])
     return np.concatenate(keys).view(np.int64)
 
 

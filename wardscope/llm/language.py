@@ -34,6 +34,8 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 BITS = 13
+# Texts whose features are held in memory together.
+TEXTS_AT_ONCE = 128
 
 
 def features(text: str | None) -> np.ndarray | None:
@@ -94,8 +96,8 @@ class LanguageModel:
     def predict(self, texts: pd.Series) -> tuple[list[str], np.ndarray]:
         """Language and score per text; ``und`` and 0 for texts without a letter."""
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for begin in range(0, len(texts), 512):
-            rows = {begin + i: f for i, text in enumerate(texts.iloc[begin:begin + 512])
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            rows = {begin + i: f for i, text in enumerate(texts.iloc[begin:begin + TEXTS_AT_ONCE])
                     if (f := features(text)) is not None}
             if not rows or not self.families.classes:
                 continue

@@ -29,14 +29,19 @@ class LexicalIndex:
     def __init__(self, documents: list[np.ndarray]):
         self.size = len(documents)
         lengths = np.array([len(d) for d in documents])
-        owners = np.repeat(np.arange(self.size), lengths)
-        pairs, times = np.unique(np.concatenate(documents).astype(np.int64) * self.size + owners, return_counts=True)
-        tokens, self.holders = pairs // self.size, pairs % self.size
-        self.starts = np.searchsorted(tokens, np.arange(tokens[-1] + 2))
+        entries = np.concatenate(documents).astype(np.int64)
+        entries *= self.size
+        entries += np.repeat(np.arange(self.size, dtype=np.int32), lengths)
+        entries.sort()
+        first = np.flatnonzero(np.diff(entries, prepend=-1))
+        times = np.diff(first, append=len(entries)).astype(np.float32)
+        entries = entries[first]
+        tokens, self.holders = (entries // self.size).astype(np.int32), (entries % self.size).astype(np.int32)
+        self.starts = np.searchsorted(tokens, np.arange(tokens[-1] + 2, dtype=np.int32))
         held = np.diff(self.starts)
-        self.rarity = np.log1p((self.size - held + 0.5) / (held + 0.5))
+        self.rarity = np.log1p((self.size - held + 0.5) / (held + 0.5)).astype(np.float32)
         self.rarity[held < 2] = 0
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean()).astype(np.float32)
         self.weights = self.rarity[tokens] * times * (SATURATION + 1) / (times + norm[self.holders])
 
     def neighbours(self, document: np.ndarray, free: np.ndarray) -> np.ndarray:

@@ -25,7 +25,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-CHUNK_BYTES = 1 << 20
+# Texts hashed together; their arrays take about 60 times as much memory.
+CHUNK_BYTES = 1 << 18
 # N-grams of a family that one block of it may hold.
 BLOCK_SHINGLES = 1_000_000
 

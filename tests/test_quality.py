@@ -11,6 +11,7 @@ CASES = [
     ("complaint_latest", quality.COMPLAINT_LATEST_SQL),
     ("duplicate_complaints", quality.DUPLICATE_COMPLAINTS_SQL),
     ("neighborhood_band_conflicts", quality.NEIGHBORHOOD_BAND_CONFLICTS_SQL),
+    ("neighborhood_name_variants", quality.NEIGHBORHOOD_NAME_VARIANTS_SQL),
     ("late_arrivals", quality.LATE_ARRIVALS_SQL),
     ("resolution_days_consistency", quality.RESOLUTION_DAYS_CONSISTENCY_SQL),
     ("complaint_update_orphans", quality.COMPLAINT_UPDATE_ORPHANS_SQL),

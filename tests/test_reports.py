@@ -15,6 +15,7 @@ CASES = [
     ("fairness_tiers", fairness.FAIRNESS_TIERS_SQL),
     ("resolution_ranking", fairness.RESOLUTION_RANKING_SQL),
     ("fairness_by_month", fairness.FAIRNESS_BY_MONTH_SQL),
+    ("severity_adjusted_fairness", fairness.SEVERITY_ADJUSTED_FAIRNESS_SQL),
     ("summary_stats", summary.SUMMARY_STATS_SQL),
     ("data_quality_profile", summary.DATA_QUALITY_PROFILE_SQL),
     ("status_vocabulary", summary.STATUS_VOCABULARY_SQL),
@@ -29,6 +30,7 @@ CASES = [
     ("disparity_by_category", disparity.DISPARITY_BY_CATEGORY_SQL),
     ("disparity_trend_monthly", disparity.DISPARITY_TREND_MONTHLY_SQL),
     ("band_gap_by_severity", disparity.BAND_GAP_BY_SEVERITY_SQL),
+    ("unresolved_share_by_band", disparity.UNRESOLVED_SHARE_BY_BAND_SQL),
     ("filter_combined", profile.FILTER_COMBINED_SQL),
     ("filter_text", profile.FILTER_TEXT_SQL),
     ("filter_dates", profile.FILTER_DATES_SQL),
@@ -84,3 +86,13 @@ def test_approx_percentiles_within_rank_error(spark, sf_dir, odd_dir):
             assert row.n == len(vals)
             for q, v in ((0.5, row.p50), (0.9, row.p90)):
                 assert _rank_ok(vals, q, v), (row.neighborhood, q, v)
+
+
+def test_recommendations_for_one_subject(spark, sf_dir):
+    every = jobs.recommendations_for_subject(spark, sf_dir, "").toPandas()
+    name = every["subject"].iloc[0]
+    kept = jobs.recommendations_for_subject(spark, sf_dir, name.upper()).toPandas()
+    expected = every[every["subject"].str.lower() == name.lower()]
+    assert list(kept["rule"]) == list(expected["rule"])
+    assert list(kept["position"]) == list(range(1, len(expected) + 1))
+    assert jobs.recommendations_for_subject(spark, sf_dir, name[:-1]).count() == 0

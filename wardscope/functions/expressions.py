@@ -74,6 +74,11 @@ def lower_equals(c: str | Column, value: str) -> Column:
     return F.lower(col_of(c)) == F.lower(F.lit(value))
 
 
+def tidy_spaces(c: str | Column) -> Column:
+    """Text without Unicode white space at its ends, each inner run of it made one space."""
+    return F.trim(F.regexp_replace(col_of(c), r"(?U)\s+", " "))
+
+
 def title_words(c: str | Column) -> Column:
     """'_' to ' ', then each run of letters gets an upper-case first letter and a lower-case rest.
 

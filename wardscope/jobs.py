@@ -69,6 +69,10 @@ def fairness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.fairness_by_month(_complaints(spark, data_dir))
 
 
+def severity_adjusted_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fairness.severity_adjusted_fairness(_cube(spark, data_dir))
+
+
 # --- headline, quality ----------------------------------------------------------
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +155,10 @@ def approx_neighborhood_percentiles(spark: SparkSession, data_dir: str) -> DataF
     return disparity.approx_neighborhood_percentiles(_complaints(spark, data_dir))
 
 
+def unresolved_share_by_band(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    return disparity.unresolved_share_by_band(_complaints(spark, data_dir), as_of)
+
+
 # --- recommendations ----------------------------------------------------------------
 
 def recommend_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +186,10 @@ def recommendations_by_neighborhood(spark: SparkSession, data_dir: str) -> DataF
     return recommend.recommendations_by_neighborhood(_shared_cube(spark, data_dir))
 
 
+def recommendations_for_subject(spark: SparkSession, data_dir: str, subject: str = "Ward 7") -> DataFrame:
+    return recommend.recommendations_for_subject(_shared_cube(spark, data_dir), subject)
+
+
 # --- filters and profiles -------------------------------------------------------------
 
 def filter_combined(spark: SparkSession, data_dir: str, **criteria) -> DataFrame:
@@ -297,6 +309,10 @@ def neighborhood_band_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.neighborhood_band_conflicts(_cube(spark, data_dir))
 
 
+def neighborhood_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.neighborhood_name_variants(_complaints(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(_complaints(spark, data_dir))
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
-from wardscope.functions import is_resolved, r1_exact
+from wardscope.functions import is_open, is_resolved, r1_exact
+from wardscope.functions.expressions import wall_micros
 from wardscope.operators.cube import EXACT, exact_mean, rows_as_cube, weighted_count, weighted_sum
 from wardscope.operators.fairness import report_month
 
@@ -179,6 +180,32 @@ def approx_neighborhood_percentiles(complaints: DataFrame, accuracy: int = 10_00
     )
 
 
+def unresolved_share_by_band(complaints: DataFrame, as_of: str) -> DataFrame:
+    """Per income band, the share of complaints still waiting after each day, open ones counted.
+
+    The product-limit estimate: an open complaint counts as waiting up to its age at ``as_of``
+    and says nothing about later days. The windows run over one row per band and day.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    days = F.col("resolution_days")
+    closed = is_resolved() & (days >= 0) & (days < float("inf"))
+    waiting = is_open() & (F.col("date_reported") <= end)
+    age = F.floor((wall_micros(end) - wall_micros("date_reported")) / F.lit(86_400_000_000))
+    by_day = (
+        complaints.where(F.col("income_band").isNotNull() & (closed | waiting))
+        .select("income_band", is_resolved().alias("closed"), F.when(is_resolved(), F.floor(days)).otherwise(age).alias("day"))
+        .groupBy("income_band", "day").agg(F.count_if("closed").alias("resolved"), F.count(F.lit(1)).alias("leaving"))
+    )
+    band = Window.partitionBy("income_band")
+    still = F.lit(1.0) - F.col("resolved") / F.col("at_risk")
+    return (
+        by_day.withColumn("at_risk", F.sum("leaving").over(band.orderBy(F.desc("day"))))
+        .withColumn("unresolved_share", F.product(still).over(band.orderBy("day")))
+        .where(F.col("resolved") > 0)
+        .select("income_band", "day", "resolved", "at_risk", "unresolved_share")
+    )
+
+
 INCOME_BAND_STATS_SQL = """
 SELECT income_band,
        CAST(CASE income_band WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 ELSE 0 END AS BIGINT) AS position,
@@ -240,3 +267,21 @@ SELECT month, low_avg, high_avg, disparity_ratio,
 BAND_GAP_BY_SEVERITY_SQL = _GROUPED_SQL.format(key="severity", key_expr="severity") + """
 SELECT severity, low_n, high_n, low_avg, high_avg, disparity_ratio FROM d
 """
+
+UNRESOLVED_SHARE_BY_BAND_SQL = """
+WITH waits AS (
+  SELECT income_band, true AS closed, CAST(floor(resolution_days) AS BIGINT) AS day FROM complaints
+  WHERE status = 'resolved' AND resolution_days >= 0 AND isfinite(resolution_days)
+  UNION ALL
+  SELECT income_band, false, date_sub('day', date_reported, TIMESTAMP '2026-01-01') FROM complaints
+  WHERE status IN ('pending', 'in_progress') AND date_reported <= TIMESTAMP '2026-01-01'
+), days AS (
+  SELECT income_band, day, count(*) FILTER (closed) AS resolved, count(*) AS leaving
+  FROM waits WHERE income_band IS NOT NULL GROUP BY income_band, day
+), risks AS (
+  SELECT *, CAST(sum(leaving) OVER (PARTITION BY income_band ORDER BY day DESC) AS BIGINT) AS at_risk FROM days
+)
+SELECT income_band, day, resolved, at_risk,
+       product(1 - resolved / at_risk) OVER (PARTITION BY income_band ORDER BY day) AS unresolved_share
+FROM risks QUALIFY resolved > 0
+"""

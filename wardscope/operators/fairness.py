@@ -4,7 +4,7 @@ For a scope of resolved complaints (all of them, one category, each month ...):
 
     G       = mean resolution_days over every resolved row in scope, rows with a
               null neighborhood included
-    ratio   = neighborhood mean / G when G > 0, else 1; null when the mean is null
+    ratio   = neighborhood mean / G when G > 0, null when the mean is null; else 1
     score   = r1(100 - |ratio - 1| * 100) clamped to [0, 100]; 100 when ratio is null
     flag    = ratio > 1.3 (unrounded)
 
@@ -88,7 +88,7 @@ def score_cells(
     # From sums and counts, not from means: a ratio of exactly 1.3 must not come out above it.
     product = lambda total, count: F.col(total).cast("decimal(22,6)") * F.col(count).cast("decimal(12,0)")
     ratio = (
-        F.when(mean.isNull(), F.lit(None).cast("double"))
+        F.when((baseline > 0) & mean.isNull(), F.lit(None).cast("double"))
         .when(baseline > 0, product("days_sum", "scope_n").cast("double") / product("scope_sum", "days_n").cast("double"))
         .otherwise(F.lit(1.0))
     )
@@ -240,6 +240,37 @@ def fairness_by_month(complaints: DataFrame, config: AuditConfig = DEFAULT_CONFI
     )
 
 
+def severity_adjusted_fairness(cube: DataFrame, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scores that compare a neighborhood's waits with those expected from its complaints' severities.
+
+    A complaint's expected days are the citywide mean of its severity (null its own group), so a
+    ward with many urgent or many minor complaints is judged by what such complaints take elsewhere.
+    """
+    by_severity = Window.partitionBy("severity")
+    usual = exact_mean(F.sum("days").over(by_severity), F.sum("rows").over(by_severity)).cast("decimal(22,12)")
+    wards = (
+        cube.where(is_resolved() & F.col("resolution_days").isNotNull())
+        .groupBy("neighborhood", "severity")
+        .agg(weighted_sum("resolution_days").alias("days"), weighted_count().alias("rows"))
+        .withColumn("expected", usual * F.col("rows").cast("decimal(12,0)"))
+        .where(F.col("neighborhood").isNotNull())
+        .groupBy("neighborhood")
+        .agg(F.sum("days").alias("days"), F.sum("expected").alias("expected"), F.sum("rows").alias("resolved_count"))
+    )
+    # Twelve places: the last bits of the quotient must not lift a ratio of exactly 1.3 above it.
+    quotient = F.round(F.try_divide(F.col("days").cast("double"), F.col("expected").cast("double")), 12)
+    ratio = F.when(F.col("expected") > 0, quotient).otherwise(F.lit(1.0))
+    score = F.least(F.lit(100.0), F.greatest(F.lit(0.0), r1(F.lit(100.0) - F.abs(F.col("ratio") - 1) * 100)))
+    return wards.withColumn("ratio", ratio).withColumn("adjusted_score", score).select(
+        F.row_number().over(Window.orderBy("adjusted_score", "neighborhood")).cast("bigint").alias("position"),
+        "neighborhood", "resolved_count",
+        r1_exact(exact_mean("days", "resolved_count")).alias("avg_resolution_days"),
+        r1_exact(F.col("expected") / F.col("resolved_count").cast("decimal(12,0)")).alias("expected_days"),
+        r2("ratio").alias("adjusted_ratio"), "adjusted_score",
+        (F.col("ratio") > config.disadvantaged_ratio).alias("is_disadvantaged"),
+    )
+
+
 # DuckDB statements over a `complaints` view that state the same results; the
 # test suite runs them beside the Spark plans.
 _SCORED_SQL = """
@@ -258,8 +289,7 @@ WITH res AS (
   WHERE status IN ('pending', 'in_progress') GROUP BY neighborhood
 ), rated AS (
   SELECT nb.*, g.g, coalesce(opens.open_rows, 0) AS pending_complaints,
-         CASE WHEN mean_days IS NULL THEN NULL
-              WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
+         CASE WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
   FROM nb CROSS JOIN g LEFT JOIN opens USING (neighborhood)
 ), scored AS (
   SELECT *, CASE WHEN ratio IS NULL THEN 100.0::DOUBLE
@@ -333,8 +363,7 @@ WITH res AS (
   WHERE status IN ('pending', 'in_progress') GROUP BY neighborhood
 ), rated AS (
   SELECT nb.*, g.g, coalesce(opens.open_rows, 0) AS pending_complaints,
-         CASE WHEN mean_days IS NULL THEN NULL
-              WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
+         CASE WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
   FROM nb JOIN g USING (category_filter) LEFT JOIN opens USING (neighborhood)
 ), scored AS (
   SELECT *, CASE WHEN ratio IS NULL THEN 100.0::DOUBLE
@@ -399,8 +428,7 @@ WITH base AS (
   WHERE status IN ('pending', 'in_progress') GROUP BY month, neighborhood
 ), rated AS (
   SELECT nb.*, coalesce(opens.open_rows, 0) AS pending_complaints,
-         CASE WHEN mean_days IS NULL THEN NULL
-              WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
+         CASE WHEN g.g > 0 THEN mean_days / g.g ELSE 1.0::DOUBLE END AS ratio
   FROM nb JOIN g USING (month) LEFT JOIN opens USING (month, neighborhood)
 )
 SELECT month, neighborhood, CAST(total_complaints AS BIGINT) AS total_complaints,
@@ -425,3 +453,26 @@ SELECT s.neighborhood, s.fairness_score, coalesce(s.ratio > 1.3, false) AS is_di
        CASE WHEN coalesce(t.total, 0) > 0 THEN coalesce(m.mentions, 0) / t.total END AS attention_share
 FROM scored s LEFT JOIN m USING (neighborhood) CROSS JOIN t
 """
+
+SEVERITY_ADJUSTED_FAIRNESS_SQL = """
+WITH waits AS (
+  SELECT neighborhood, severity, CAST(resolution_days AS DECIMAL(18,3)) AS days
+  FROM complaints WHERE status = 'resolved' AND resolution_days IS NOT NULL
+), usual AS (
+  SELECT severity, sum(days) / count(*) AS mean_days FROM waits GROUP BY severity
+), wards AS (
+  SELECT neighborhood, count(*) AS n, sum(days) AS days, sum(mean_days) AS expected
+  FROM waits JOIN usual ON waits.severity IS NOT DISTINCT FROM usual.severity
+  WHERE neighborhood IS NOT NULL GROUP BY neighborhood
+), rated AS (
+  SELECT *, CASE WHEN expected > 0 THEN round(days / expected, 12) ELSE 1.0::DOUBLE END AS ratio FROM wards
+), scored AS (
+  SELECT *, least(100.0::DOUBLE, greatest(0.0::DOUBLE,
+            round_even((100.0::DOUBLE - abs(ratio - 1) * 100) * 10, 0) / 10)) AS adjusted_score FROM rated
+)
+SELECT CAST(row_number() OVER (ORDER BY adjusted_score, neighborhood) AS BIGINT) AS position,
+       neighborhood, n AS resolved_count, round_even(days * 10 / n, 0) / 10 AS avg_resolution_days,
+       round_even(expected * 10 / n, 0) / 10 AS expected_days, round_even(ratio * 100, 0) / 100 AS adjusted_ratio,
+       adjusted_score, ratio > 1.3 AS is_disadvantaged
+FROM scored
+"""

@@ -9,10 +9,10 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardscope.functions.expressions import wall_micros
+from wardscope.functions.expressions import tidy_spaces, wall_micros
 from wardscope.sources.tables import COMPLAINT_COLUMNS
 
 _MICROS_PER_DAY = 86_400_000_000.0
@@ -68,6 +68,24 @@ def neighborhood_band_conflicts(cube: DataFrame) -> DataFrame:
     return out.where(F.size("bands") >= 2)
 
 
+def neighborhood_name_variants(complaints: DataFrame) -> DataFrame:
+    """Spellings of a neighborhood that differ only in case or white space, with the rows of each.
+
+    ``preferred`` is the group's most frequent spelling, ties to the smallest text. The windows
+    run over one row per spelling.
+    """
+    group = Window.partitionBy("group_name")
+    return (
+        complaints.where(F.col("neighborhood").isNotNull())
+        .groupBy("neighborhood").agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("group_name", F.lower(tidy_spaces("neighborhood")))
+        .withColumn("variants", F.count(F.lit(1)).over(group))
+        .withColumn("preferred", F.first("neighborhood").over(group.orderBy(F.desc("rows"), "neighborhood")))
+        .where(F.col("variants") > 1)
+        .select("group_name", "neighborhood", "rows", "variants", "preferred")
+    )
+
+
 def late_arrivals(complaints: DataFrame) -> DataFrame:
     """Per report month: rows, rows later than 1/7/30 days, the largest lag and early arrivals."""
     lag = _day_gap("received_at", "date_reported")
@@ -230,3 +248,15 @@ COMPLAINT_UPDATE_ORPHANS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS update_rows, CAST(count(DISTINCT id) AS BIGINT) AS ids
 FROM complaint_updates WHERE id NOT IN (SELECT id FROM complaints WHERE id IS NOT NULL)
 """
+
+NEIGHBORHOOD_NAME_VARIANTS_SQL = r"""
+WITH spellings AS (
+  SELECT neighborhood, count(*) AS rows,
+         lower(trim(regexp_replace(neighborhood,
+           '[\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g'))) AS group_name
+  FROM complaints WHERE neighborhood IS NOT NULL GROUP BY neighborhood
+)
+SELECT group_name, neighborhood, rows, count(*) OVER (PARTITION BY group_name) AS variants,
+       first(neighborhood) OVER (PARTITION BY group_name ORDER BY rows DESC, neighborhood) AS preferred
+FROM spellings QUALIFY variants > 1
+"""

@@ -33,7 +33,7 @@ class LexicalIndex:
         entries *= self.size
         entries += np.repeat(np.arange(self.size, dtype=np.int32), lengths)
         entries.sort()
-        first = np.flatnonzero(np.diff(entries, prepend=-1))
+        first = np.flatnonzero(np.concatenate(([True], entries[1:] != entries[:-1])))
         times = np.diff(first, append=len(entries)).astype(np.float32)
         entries = entries[first]
         tokens, self.holders = (entries // self.size).astype(np.int32), (entries % self.size).astype(np.int32)

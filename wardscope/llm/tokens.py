@@ -17,7 +17,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 UNUSUAL = "\x1c\x1d\x1e\x1f\u03a3"
 # Full stops and commas that are part of a longer run of signs, which is one unit.
 SIGN_RUN = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
-KEPT_WORDS, JOINED_WORDS = 500_000, 4096
+KEPT_WORDS, JOINED_WORDS = 200_000, 4096
 
 
 def tokenizer_definition(folder: str | None = None) -> str:

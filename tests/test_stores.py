@@ -63,9 +63,9 @@ def test_unfinished_batch_is_rewritten_whole(spark, tmp_path):
 
 def test_reset_restarts_ids(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
-    store.append(_entries(spark, [1, 2, 3]))
+    store.append(_entries(spark, [1, 2, 3]), batch=1)
     assert store.reset().count() == 0
-    out = store.append(_entries(spark, [4]))
+    out = store.append(_entries(spark, [4]), batch=1)
     assert [r.id for r in out.collect()] == [1]
 
 

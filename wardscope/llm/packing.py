@@ -18,7 +18,7 @@ from wardscope.llm.tokens import tokenizer_definition, word_tokenizer
 
 SEQUENCE, END_OF_DOCUMENT = 2048, 1
 # A shard is packed when it holds this many tokens or documents.
-SHARD_TOKENS, SHARD_DOCUMENTS = 3_000_000, 4000
+SHARD_TOKENS, SHARD_DOCUMENTS = 1_000_000, 4000
 QUERY_TERMS, NEIGHBOURS = 12, 32
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -142,8 +142,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
                 if size >= SHARD_TOKENS or len(ids) >= SHARD_DOCUMENTS:
                     shard = packed(ids, documents)
                     next_sequence = int(shard["sequence_id"].max()) + 1
-                    yield shard
                     ids, documents, size = [], [], 0
+                    yield shard
         if ids:
             yield packed(ids, documents)
 

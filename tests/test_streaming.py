@@ -57,6 +57,21 @@ def test_backlog_counts_follow_latest_row(spark, tmp_path):
     assert got == {"Ward 1": (0, 2), "Ward 2": (1, 2)}
 
 
+def test_backlog_counts_compare_with_stored_rows(spark, tmp_path):
+    landing, store, ckpt = (str(tmp_path / name) for name in ("landing", "store", "ckpt"))
+    parts = [
+        [row(1, "Ward 1", None, 5), row(2, "Ward 1", "pending", 5), row(900, "Ward 3", "resolved", 5)],
+        # A status beats none at the same time; an older row changes nothing; a ward can change.
+        [row(1, "Ward 1", "pending", 5), row(2, "Ward 1", "resolved", 4), row(900, "Ward 4", "pending", 6)],
+        [row(900, "Ward 3", "in_progress", 5), row(2, None, "pending", 7)],
+    ]
+    for number, rows in enumerate(parts):
+        _land(spark, landing, rows, number)
+        sq.backlog_counts(sq.file_stream(spark, f"{landing}/*", COMPLAINTS_SCHEMA), store, ckpt).awaitTermination()
+    got = {tuple(r) for r in sq.read_backlog_counts(spark, store).collect()}
+    assert got == {("Ward 1", 1, 1), ("Ward 4", 1, 1)}
+
+
 def test_daily_counts_keep_late_reports(spark, tmp_path):
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     _run_twice(spark, tmp_path, lambda s: sq.daily_counts(s, store, ckpt))

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
-from wardscope.functions import is_resolved, r1_exact
-from wardscope.functions.expressions import wall_micros
+from wardscope.functions import is_open, is_resolved, r1_exact
 from wardscope.functions.numbering import number_rows
 from wardscope.operators.cube import EXACT, exact_mean
 from wardscope.operators.disparity import alert_expr, rounded_ratio
@@ -64,65 +59,69 @@ def read_ingested(spark: SparkSession, store: str) -> DataFrame:
 
 # --- backlog counts --------------------------------------------------------------------------
 
-_DELTA_SCHEMA = "neighborhood string, d_open long, d_total long"
 _BACKLOG_SCHEMA = T.StructType([
     T.StructField("neighborhood", T.StringType()), T.StructField("open_complaints", T.LongType()),
     T.StructField("total_complaints", T.LongType()),
 ])
-_STATE_SCHEMA = "received long, has_status boolean, status string, neighborhood string"
+_VERSION = T.StructType([COMPLAINTS_SCHEMA[name] for name in ("received_at", "status", "neighborhood")])
+_CHANGE_SCHEMA = T.StructType([
+    COMPLAINTS_SCHEMA["id"], T.StructField("latest", _VERSION), T.StructField("before", _VERSION),
+])
+ID_SPANS = 64
+
+
+def _near_ids(rows: DataFrame) -> Column:
+    """A filter for stored rows: ids within the (at most ``ID_SPANS``) spans that ``rows`` touches.
+
+    New complaints have new ids and changes mostly concern recent ones, so the spans leave out
+    most stored files.
+    """
+    first, last = rows.agg(F.min("id"), F.max("id")).first()
+    near = F.col("id").isNull()
+    if first is not None:
+        width = (last - first) // ID_SPANS + 1
+        spans = rows.where("id IS NOT NULL").groupBy(F.floor((F.col("id") - first) / width)).agg(
+            F.min("id").alias("low"), F.max("id").alias("high"))
+        for span in spans.collect():
+            near = near | F.col("id").between(span.low, span.high)
+    return near
 
 
 def backlog_counts(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Open and total complaints per neighborhood, each complaint counted once by its latest row.
 
-    The latest row of each id lives in the state store (``applyInPandasWithState``),
-    which emits +1/-1 changes only when an id's latest row changes; each
-    micro-batch folds those changes into the small counts table, written as the
-    snapshot of that batch id.
+    The store keeps every change of a complaint's latest row, with the row it replaced, in files
+    ordered by id.  A micro-batch compares its rows with the stored ones of the same ids, adds
+    the changes it brings, and applies them to the small counts table.  Both are written under
+    the batch's number, so a batch that runs again after a stop counts once.
     """
-    # Defined here so that it is serialised by value: executors need only pandas.
-    def _latest_row_deltas(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep one complaint's latest row; emit count changes when a newer row replaces it."""
-        best = state.get if state.exists else None
-        previous = best
-        for pdf in frames:
-            for rec in pdf.itertuples(index=False):
-                status = None if pd.isna(rec.status) else rec.status
-                nb = None if pd.isna(rec.neighborhood) else rec.neighborhood
-                cand = (int(rec.received), status is not None, status or "", nb)
-                if best is None or cand[:3] > tuple(best[:3]):
-                    best = cand
-        if best is None or (previous is not None and tuple(previous) == tuple(best)):
-            return
-        state.update(best)
-        out = []
-        if previous is not None:
-            out.append((previous[3], -int(previous[1] and previous[2] in ("pending", "in_progress")), -1))
-        out.append((best[3], int(best[1] and best[2] in ("pending", "in_progress")), 1))
-        yield pd.DataFrame(out, columns=["neighborhood", "d_open", "d_total"])
-
-    rows = stream.select(
-        "id", wall_micros("received_at").alias("received"), "status", "neighborhood")
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        _latest_row_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    log_schema = _BACKLOG_SCHEMA
-
     def fold(batch: DataFrame, batch_id: int) -> None:
-        log = FolderLog(batch.sparkSession, store, log_schema)
-        prior = log.latest_before(batch_id)
-        change = batch.groupBy("neighborhood").agg(F.sum("d_open").alias("o"), F.sum("d_total").alias("t"))
-        merged = prior.join(change, prior["neighborhood"].eqNullSafe(change["neighborhood"]), "full_outer").select(
-            F.coalesce(prior["neighborhood"], change["neighborhood"]).alias("neighborhood"),
-            (F.coalesce("open_complaints", F.lit(0)) + F.coalesce("o", F.lit(0))).cast("long").alias("open_complaints"),
-            (F.coalesce("total_complaints", F.lit(0)) + F.coalesce("t", F.lit(0))).cast("long").alias("total_complaints"),
-        )
-        log.write(batch_id, merged)
+        changes = FolderLog(batch.sparkSession, f"{store}/changes", _CHANGE_SCHEMA)
+        counts = FolderLog(batch.sparkSession, f"{store}/counts", _BACKLOG_SCHEMA)
+        rows = batch.groupBy("id").agg(F.max(F.struct(*_VERSION.fieldNames())).alias("latest")).persist()
+        known = (changes.read_before(batch_id).where(_near_ids(rows))
+                 .groupBy(F.col("id").alias("known_id")).agg(F.max("latest").alias("before")))
+        changed = (rows.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
+                   .where(F.col("before").isNull() | (F.col("latest") > F.col("before"))))
+        written = changes.write(batch_id, changed.select("id", "latest", "before").repartitionByRange("id"))
+        rows.unpersist()
+        moved = batch.sparkSession.read.schema(_CHANGE_SCHEMA).parquet(written)
 
-    return _run(deltas.writeStream.outputMode("update").foreachBatch(fold), checkpoint, available_now)
+        def counted(version: str, sign: int) -> DataFrame:
+            return moved.where(F.col(version).isNotNull()).select(
+                f"{version}.neighborhood", (is_open(f"{version}.status").cast("long") * sign).alias("open_complaints"),
+                F.lit(sign).cast("long").alias("total_complaints"))
+
+        counts.write(batch_id, counts.latest_before(batch_id)
+                     .unionByName(counted("latest", 1)).unionByName(counted("before", -1))
+                     .groupBy("neighborhood").agg(F.sum("open_complaints").alias("open_complaints"),
+                                                  F.sum("total_complaints").alias("total_complaints")))
+
+    return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def read_backlog_counts(spark: SparkSession, store: str) -> DataFrame:
-    log = FolderLog(spark, store, _BACKLOG_SCHEMA)
+    log = FolderLog(spark, f"{store}/counts", _BACKLOG_SCHEMA)
     return log.latest_before().where(F.col("neighborhood").isNotNull() & (F.col("total_complaints") > 0))
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 from wardscope import jobs
 from wardscope.sources.csv_ingest import load_complaint_rows
 from wardscope.config import NULL_TOKENS
+from wardscope.sources.tables import TEXT_FIELDS
 
 DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?")
 
@@ -88,3 +89,16 @@ def test_csv_files_round_trip(spark, tmp_path):
     assert text.where(text.source_file.isNull()).count() == 0
     loaded = load_complaint_rows(text).select(*TEXT_FIELDS)
     assert sorted(loaded.collect()) == sorted(src.collect())
+
+
+def test_csv_files_with_another_date_format(spark, tmp_path):
+    # Made-up export lines.
+    (tmp_path / "export.csv").write_text(
+        ",".join(TEXT_FIELDS) + "\n"
+        "1,noise,Ward 1,low,2,resolved,04/03/2025,2025-03-09 10:00:00,5,ok\n"
+        "2,noise,Ward 1,low,2,pending,2025-02-30,,,\n")
+    rows = jobs.complaint_csv_files(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), "dd/MM/yyyy").collect()
+    assert [(r.id, r.date_reported, r.date_resolved) for r in rows] == [
+        (1, dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 9, 10))]
+    refused = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert [(r.raw_id, r.reason) for r in refused] == [("2", "bad_date_reported")]

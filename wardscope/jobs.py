@@ -332,6 +332,16 @@ def complaint_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/complaints")
 
 
+def complaint_csv_files(spark: SparkSession, path: str, out_dir: str, date_format: str | None = None) -> DataFrame:
+    """Load CSV export files (a file, folder or pattern) as ``complaint_csv_load`` loads the table.
+
+    ``date_format`` names a further Spark datetime pattern in which the files write dates.
+    """
+    csv_ingest.ingest_export(csv_ingest.read_export_csv(spark, path), f"{out_dir}/complaints",
+                             f"{out_dir}/quarantine", mode="errorifexists", date_format=date_format)
+    return spark.read.parquet(f"{out_dir}/complaints")
+
+
 def complaint_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest.quarantine_rows(_table(spark, data_dir, "complaint_text"))
 

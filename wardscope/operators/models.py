@@ -7,14 +7,13 @@ like any grouped report and never gathers training rows in one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_resolved
 from wardscope.operators.fairness import fairness_by_month
+from wardscope.session import scratch_path
 
 # Back-off levels of the duration model, finest first: each is a set of feature columns.
 LEVELS: tuple[tuple[str, ...], ...] = (
@@ -41,24 +40,32 @@ def is_test(id_col: str = "id") -> Column:
     return F.pmod(F.col(id_col), F.lit(10)) == 0
 
 
-def fit_duration_model(train: DataFrame, accuracy: int = 10_000) -> list[DataFrame]:
-    """Per back-off level, the median duration and row count of every feature group.
+def fit_duration_model(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median duration and row count of every feature group of every back-off level.
 
     Medians minimise absolute error within a group and ignore the long tail of
     very slow cases.  Each group's median comes from a mergeable quantile sketch,
-    so groups of any size are fitted in a fixed amount of memory.
+    so groups of any size are fitted in a fixed amount of memory.  All levels are
+    fitted in one pass and written to the shared scratch folder, where predictions
+    read them; ``level`` is the grouping id of a level's features.
     """
-    tables = []
-    for i, keys in enumerate(LEVELS):
-        g = train.groupBy(*[F.col(k).alias(f"l{i}_{k}") for k in keys]).agg(
-            F.count(F.lit(1)).alias(f"n{i}"),
-            F.percentile_approx("resolution_days", 0.5, accuracy).alias(f"m{i}"),
-        )
-        tables.append(g)
-    return tables
+    path = scratch_path(train.sparkSession, "duration-model")
+    fitted = train.groupingSets([[F.col(k) for k in keys] for keys in LEVELS], *[F.col(k) for k in FEATURES]).agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("resolution_days", 0.5, accuracy).alias("m"))
+    fitted.write.parquet(path)
+    return train.sparkSession.read.schema(fitted.schema).parquet(path)
+
 
+def level_groups(model: DataFrame, number: int) -> DataFrame:
+    """The fitted groups of one back-off level, columns marked with its number."""
+    keys = LEVELS[number]
+    level = int("".join("0" if k in keys else "1" for k in FEATURES), 2)
+    return model.where(F.col("level") == level).select(
+        *[F.col(k).alias(f"l{number}_{k}") for k in keys], F.col("n").alias(f"n{number}"), F.col("m").alias(f"m{number}"))
 
-def predict_durations(model: Sequence[DataFrame], rows: DataFrame, parent_rows: int = 50) -> DataFrame:
+
+def predict_durations(model: DataFrame, rows: DataFrame, parent_rows: int = 50) -> DataFrame:
     """Each row's prediction: its groups' medians, blended from the coarsest level to the finest.
 
     A group's median weighs as many rows as it was fitted on, the coarser prediction
@@ -68,13 +75,14 @@ def predict_durations(model: Sequence[DataFrame], rows: DataFrame, parent_rows:
     prediction; the last level (no keys) always applies.
     """
     out = rows
-    for i, (keys, table) in enumerate(zip(LEVELS, model)):
+    for i, keys in enumerate(LEVELS):
+        table = level_groups(model, i)
         if keys:
             cond = [F.col(k).eqNullSafe(F.col(f"l{i}_{k}")) for k in keys]
             out = out.join(table, cond, "left").drop(*[f"l{i}_{k}" for k in keys])
         else:
-            # The overall level is a global aggregate: one row.
-            out = out.crossJoin(F.broadcast(table))
+            # The overall level has one group at most.
+            out = out.join(F.broadcast(table), F.lit(True), "left")
     pred = F.col(f"m{len(LEVELS) - 1}").cast("double")
     for i in reversed(range(len(LEVELS) - 1)):
         blend = (F.col(f"n{i}") * F.col(f"m{i}") + parent_rows * pred) / (F.col(f"n{i}") + parent_rows)

@@ -12,9 +12,9 @@ read with ``read_export_csv``).  The load:
   durations as any written number, severity as a whole number;
 * keeps every other field exactly as written.
 
-Dates are validated by shape with a regex and built with
-``try_make_timestamp_ntz``, so impossible dates (2025-02-30, hour 25) are
-rejected and the result does not depend on the session time zone.
+Dates are checked for their shape with a regex and then cast to a timestamp
+without time zone, so impossible dates (2025-02-30, hour 25) are rejected and
+the result does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wardscope.config import NULL_TOKENS
 from wardscope.sources.tables import COMPLAINT_TEXT_SCHEMA, TEXT_FIELDS
 
-_DATE_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _WHOLE = r"^\s*[+-]?[0-9]+(\.0+)?\s*\z"
@@ -61,27 +61,22 @@ def null_token(c: Column) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss' as TIMESTAMP_NTZ; else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _DATE_SHAPE, i)
+def parse_timestamp(text: Column, date_format: str | None = None) -> Column:
+    """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss' as TIMESTAMP_NTZ; else null.
 
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
-
-    shaped = text.rlike(_DATE_SHAPE)
-    valid_clock = (clock(4) < 24) & (clock(5) < 60) & (clock(6) < 60)
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), clock(4), clock(5), clock(6).cast("decimal(8,6)"),
-    )
-    return F.when(shaped & valid_clock, built)
+    Texts in ``date_format``, a Spark datetime pattern, are read too when one is given.
+    """
+    parsed = F.when(text.rlike(_DATE_SHAPE), text.try_cast("timestamp_ntz"))
+    if date_format is None:
+        return parsed
+    return F.coalesce(parsed, F.try_to_timestamp(text, F.lit(date_format)).cast("timestamp_ntz"))
 
 
 def _stripped(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _parsed(rows: DataFrame) -> DataFrame:
+def _parsed(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     body = rows.where(F.coalesce(F.col("id") != F.lit("id"), F.lit(True)))
     cleaned = body.select(
         "source_file", "line_no",
@@ -89,7 +84,7 @@ def _parsed(rows: DataFrame) -> DataFrame:
         *[null_token(F.col(name)).alias(name) for name in TEXT_FIELDS],
     )
     id_value = F.when(F.col("id").rlike(_INTEGER), F.col("id").try_cast("bigint"))
-    reported = parse_timestamp(F.col("date_reported"))
+    reported = parse_timestamp(F.col("date_reported"), date_format)
     reason = (
         F.when(id_value.isNull(), F.lit("bad_id"))
         .when(F.col("date_reported").isNotNull() & reported.isNull(), F.lit("bad_date_reported"))
@@ -102,31 +97,32 @@ def _parsed(rows: DataFrame) -> DataFrame:
          .alias("severity"),
         "status",
         reported.alias("date_reported"),
-        parse_timestamp(F.col("date_resolved")).alias("date_resolved"),
+        parse_timestamp(F.col("date_resolved"), date_format).alias("date_resolved"),
         F.when(F.col("resolution_days").rlike(_NUMBER), _stripped(F.col("resolution_days")).try_cast("double"))
          .alias("resolution_days"),
         "citizen_feedback",
     )
 
 
-def load_complaint_rows(rows: DataFrame) -> DataFrame:
+def load_complaint_rows(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed complaint rows for every kept export line (source_file and line_no copied)."""
-    return _parsed(rows).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    return _parsed(rows, date_format).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
-def quarantine_rows(rows: DataFrame) -> DataFrame:
+def quarantine_rows(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Rejected export lines with the reason and the two raw fields as written."""
-    return _parsed(rows).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _parsed(rows, date_format).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def ingest_export(rows: DataFrame, complaints_path: str, quarantine_path: str, mode: str = "append") -> None:
+def ingest_export(rows: DataFrame, complaints_path: str, quarantine_path: str, mode: str = "append",
+                  date_format: str | None = None) -> None:
     """Write kept rows to the complaints table and rejected rows to the quarantine table.
 
     The parsed rows are written once to the complaints folder; the quarantine
     is a second, cheap pass over the same input filtered to rejected rows.
     """
-    load_complaint_rows(rows).write.mode(mode).parquet(complaints_path)
-    quarantine_rows(rows).write.mode(mode).parquet(quarantine_path)
+    load_complaint_rows(rows, date_format).write.mode(mode).parquet(complaints_path)
+    quarantine_rows(rows, date_format).write.mode(mode).parquet(quarantine_path)
 
 
 __all__ = [

@@ -173,6 +173,18 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert sequence["length"].sum() <= 2048
 
 
+def test_related_documents_meet_across_partitions_and_shards(spark):
+    # Made-up subjects: each has ten words of its own, and its documents are in all partitions.
+    rng = random.Random(6)
+    subjects = [[f"{a}{b}" for a in VOCABULARY[k::12][:2] for b in VOCABULARY[k::6][:5]] for k in range(12)]
+    texts = [" ".join(rng.choice(subjects[i % 12]) for _ in range(60)) for i in range(960)]
+    docs = documents(spark, texts).repartition(32, "doc_id")
+    pieces = packing.pack_documents(docs, shard_tokens=20_000).toPandas()
+    pieces["subject"] = pieces["doc_id"] % 12
+    shares = pieces.groupby(["sequence_id", "subject"])["length"].sum().groupby("sequence_id")
+    assert shares.max().sum() > 0.8 * pieces["length"].sum()
+
+
 def test_token_counts_cross_blocks(spark, tmp_path):
     rng = np.random.default_rng(4)
     ids = np.where(rng.random(5000) < 0.02, 9, 7).astype("<u2")

@@ -185,6 +185,16 @@ def test_related_documents_meet_across_partitions_and_shards(spark):
     assert shares.max().sum() > 0.8 * pieces["length"].sum()
 
 
+def test_related_documents_fill_a_window_before_others():
+    # Two subjects in turn, 20 tokens a document: a window takes over a hundred of them.
+    rng = np.random.default_rng(2)
+    shorts = [rng.integers(100 * (i % 2), 100 * (i % 2) + 100, 20).astype("<u4") for i in range(240)]
+    held = np.bincount(np.concatenate([np.unique(d) for d in shorts]))
+    rarity = np.log1p((240 - held + 0.5) / (held + 0.5)).astype(np.float32)
+    first = [number for number, _, _, sequence, _ in packing.pack_shard(shorts, rarity, 20.0) if sequence == 0]
+    assert len(first) == 103 and all(number % 2 == 0 for number in first)
+
+
 def test_token_counts_cross_blocks(spark, tmp_path):
     rng = np.random.default_rng(4)
     ids = np.where(rng.random(5000) < 0.02, 9, 7).astype("<u2")

@@ -23,7 +23,7 @@ SEQUENCE, END_OF_DOCUMENT = 2048, 1
 # A shard is packed when it holds this many tokens or documents. Spark estimates the shards'
 # limits from samples, so they aim at four fifths of it.
 SHARD_TOKENS, SHARD_DOCUMENTS = 1_000_000, 4000
-QUERY_TERMS, NEIGHBOURS = 12, 32
+QUERY_TERMS = 12
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
@@ -56,17 +56,20 @@ class LexicalIndex:
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length).astype(np.float32)
         self.weights = rarity[tokens] * times * (SATURATION + 1) / (times + norm[self.holders])
 
-    def neighbours(self, document: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """Free documents that share the seed's most telling tokens, the best first."""
-        terms = telling_terms(document, self.rarity)[:QUERY_TERMS]
-        scores = np.zeros(self.size)
-        for term in terms:
-            posting = slice(self.starts[term], self.starts[term + 1])
-            scores[self.holders[posting]] += self.weights[posting]
-        scores[~free] = 0
-        best = np.argpartition(-scores, min(NEIGHBOURS, self.size - 1))[:NEIGHBOURS]
-        best = best[scores[best] > 0]
-        return best[np.lexsort((best, -scores[best]))]
+    def neighbours(self, document: np.ndarray, free: np.ndarray) -> Iterator[int]:
+        """Free documents that share the seed's most telling tokens, the best first.
+
+        When these run out, those that share its next tokens follow, down to the last one.
+        """
+        terms = telling_terms(document, self.rarity)
+        for first in range(0, len(terms), QUERY_TERMS):
+            scores = np.zeros(self.size)
+            for term in terms[first:first + QUERY_TERMS]:
+                posting = slice(self.starts[term], self.starts[term + 1])
+                scores[self.holders[posting]] += self.weights[posting]
+            scores[~free] = 0
+            found = np.flatnonzero(scores)
+            yield from found[np.argsort(-scores[found], kind="stable")]
 
 
 def pack_shard(documents: list[np.ndarray], rarity: np.ndarray,
@@ -83,7 +86,7 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray,
     free, seed, sequence = np.ones(len(documents), dtype=bool), 0, 0
 
     def fill() -> Iterator[int]:
-        """The seed, its neighbours, and then whatever is next."""
+        """The seed, all its neighbours, and only then whatever is next."""
         yield seed
         yield from index.neighbours(documents[seed], free)
         while True:

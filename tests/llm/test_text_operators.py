@@ -148,6 +148,19 @@ def test_shared_lines_go_and_copies_do_not_count(spark):
     assert [r["text"] for r in kept] == [p.removeprefix("Menu and footer\n") for p in pages]
 
 
+def test_edited_copies_count_as_one_page(spark):
+    # Made-up copies of one page: each has another word changed in one of its twelve lines.
+    page = [prose(100 + k, 12).split() for k in range(12)]
+    copies = []
+    for number in range(12):
+        edited = [list(line) for line in page]
+        edited[number][5] = f"edit{number}"
+        copies.append("\n".join(["Menu and footer", *map(" ".join, edited)]))
+    pages = [f"Menu and footer\n{prose(i, 30)}" for i in range(24)] + copies
+    kept = lines.drop_shared_lines(documents(spark, pages)).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == [p.removeprefix("Menu and footer\n") for p in pages]
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = documents(spark, [prose(i, 20 + i % 50) for i in range(3000)], sources=("a", "b", "b", "b", "b", "c", "c", None))
     mixed = mixing.mix_sources(docs)

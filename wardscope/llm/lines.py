@@ -1,8 +1,8 @@
 """Drop lines that many pages of one site share, such as menus, footers and notices.
 
 A line's frequency is relative to its site: the pages that contain it divided by the site's
-pages. Exact copies of a page count as one page, so copied pages don't make their own lines
-look like boilerplate.
+pages. Copies of a page, exact or slightly edited, count as one page, so copied pages don't make
+their own lines look like boilerplate.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscope.llm.frames import materialize
+from wardscope.llm.similarity import similar_groups
 
 
 def shared_lines(docs: DataFrame, ratio: float) -> DataFrame:
@@ -19,11 +20,18 @@ def shared_lines(docs: DataFrame, ratio: float) -> DataFrame:
     The first page with a line does not count, so that a site of one page keeps its lines. A
     page has few lines on average, and each listed line is on a ``ratio`` of the pages, so a
     site's list holds at most the mean number of lines of a page divided by ``ratio``.
+
+    Documents that ``similar_groups`` puts in one group are one page, which has the lines of all
+    of them. A site of nothing but near copies is therefore one page too and keeps its lines.
     """
-    pages = docs.filter("text IS NOT NULL").select(
-        F.col("source").alias("site"), F.xxhash64("text").alias("page"),
+    groups = similar_groups(docs).filter("n_shingles > 0").groupBy(F.col("doc_id").alias("grouped_id")).agg(
+        F.min("component_id").alias("group"))
+    texts = docs.filter("text IS NOT NULL").select(
+        "doc_id", F.col("source").alias("site"), F.xxhash64("text").alias("content"),
         F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.when(
             F.trim(line) != "", F.xxhash64(F.trim(line))))).alias("lines"))
+    pages = texts.join(groups, F.col("doc_id") == F.col("grouped_id"), "left").select(
+        "site", F.coalesce("group", "content").alias("page"), "lines")
     # A null line stands for the page itself, whose count is the site's number of pages.
     marked = F.array_union(F.col("lines"), F.array(F.lit(None).cast("long")))
     counts = materialize(
@@ -42,8 +50,8 @@ def drop_shared_lines(docs: DataFrame, ratio: float = 0.05) -> DataFrame:
     Columns stay as they are, and three follow: lines (non-blank lines before), dropped_lines
     and n_chars_kept. Lines are compared without surrounding spaces; blank lines stay. Null
     texts stay null with 0 lines. Null sources form one site. ``n_chars`` keeps its old value.
-    Texts are not shuffled: only the sites' lists are joined, and Spark broadcasts them when
-    they are small.
+    Only the search for copies shuffles texts. The sites' lists are joined, and Spark broadcasts
+    them when they are small.
     """
     shared = shared_lines(docs, ratio)
     drop = F.coalesce("drop", F.array().cast("array<long>"))

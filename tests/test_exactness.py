@@ -4,12 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wardscope.operators import breakdowns, fairness, quality
+from wardscope.operators import breakdowns, fairness, quality, recommend, requests
 from wardscope.operators.cube import rows_as_cube
 from wardscope.operators.ledger import neighborhoods_in
 from wardscope.sources.csv_ingest import load_complaint_rows, quarantine_rows
-from wardscope.sources.store import FolderLog
-from wardscope.sources.tables import COMPLAINT_TEXT_SCHEMA, COMPLAINTS_SCHEMA, UPDATES_SCHEMA
+from wardscope.sources.tables import CALLS_SCHEMA, COMPLAINT_TEXT_SCHEMA, COMPLAINTS_SCHEMA, UPDATES_SCHEMA
 from wardscope.streaming import queries as sq
 
 DAY = dt.datetime(2025, 3, 1, 8)
@@ -77,11 +76,28 @@ def test_values_with_a_trailing_newline_are_quarantined(spark):
     assert quarantine_rows(rows).count() == 2
 
 
-def test_reading_many_batches_lists_the_store_once(spark, tmp_path, monkeypatch):
-    log = FolderLog(spark, str(tmp_path / "log"), COMPLAINTS_SCHEMA)
-    for number in range(3):
-        log.write(number, spark.createDataFrame([complaint(number, "A", 1.0)], COMPLAINTS_SCHEMA))
-    calls, listed = [], log._attempts
-    monkeypatch.setattr(log, "_attempts", lambda: calls.append(1) or listed())
-    assert log.read([0, 1, 2]).count() == 3
-    assert len(calls) == 1
+def test_durations_that_cannot_be_added_count_as_missing(spark):
+    rows = [complaint(1, "A", 4.0), complaint(2, "A", float("nan")), complaint(3, "A", 1e19), complaint(4, "B", 4.0)]
+    scores = fairness.fairness_scores(rows_as_cube(spark.createDataFrame(rows, COMPLAINTS_SCHEMA)))
+    assert {(r["neighborhood"], r["total_complaints"], r["avg_resolution_days"], r["fairness_score"])
+            for r in scores.collect()} == {("A", 3, 4.0, 100.0), ("B", 1, 4.0, 100.0)}
+
+
+def test_text_after_a_json_object_is_an_error(spark):
+    """Deliberately corrupted arguments and results, some closing brackets that they never opened."""
+    endings = ["", " ", " junk", ", {}", "] junk", ",0] junk", "}"]
+    rows = [(i, 0, "tool_get_summary_stats", '{"a": [1, {"b": 2}]}' + end, None) for i, end in enumerate(endings)]
+    rows += [(10 + i, 0, "tool_get_summary_stats", None, '{"error": "x"}' + end) for i, end in enumerate(endings)]
+    calls = spark.createDataFrame(rows, CALLS_SCHEMA)
+    arguments = {r["decision_key"]: r["args_error"] for r in requests.request_arguments(calls).collect()}
+    assert [arguments[i] for i in range(7)] == [None, None] + ["bad_json"] * 5
+    failures = {r["decision_key"]: r["failure"] for r in requests.call_failures(calls).collect()}
+    assert [failures.get(10 + i) for i in range(7)] == ["error_result", "error_result"] + [None] * 5
+
+
+def test_reasons_name_the_neighborhood(spark):
+    rows = [complaint(i, "Slow Ward" if i < 3 else "Fast Ward", 30.0 if i < 3 else 1.0) for i in range(12)]
+    rows.append(complaint(20, "Slow Ward", None, status="pending"))
+    cube = rows_as_cube(spark.createDataFrame(rows, COMPLAINTS_SCHEMA))
+    for rule in (recommend.recommend_reallocation, recommend.recommend_backlog):
+        assert "Slow Ward" in rule(cube).first()["reason"]

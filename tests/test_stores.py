@@ -1,12 +1,14 @@
-"""The ledger and snapshot stores: numbering, reruns and resets, on small frames built here."""
+"""Tables written batch by batch: numbering, reruns, failed writes and resets, on small frames built here."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardscope.operators.ledger import ledger_build
-from wardscope.sources.store import LedgerStore, SnapshotStore
-from wardscope.sources.tables import CALLS_SCHEMA, DECISIONS_SCHEMA, MERGED_COMPLAINTS_SCHEMA
+from wardscope.operators.quality import merge_updates
+from wardscope.sources.store import BatchTable, LedgerStore
+from wardscope.sources.tables import CALLS_SCHEMA, DECISIONS_SCHEMA, MERGED_COMPLAINTS_SCHEMA, UPDATES_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1, 9, 0, 0)
 
@@ -48,19 +50,29 @@ def test_ledger_append_numbers_after_largest_id_and_reruns_once(spark, tmp_path)
     assert [r.id for r in store.read().orderBy("id").collect()] == [1, 2, 3, 4]
 
 
-def test_unfinished_batch_is_rewritten_whole(spark, tmp_path):
+def test_failed_batch_leaves_nothing_and_runs_again(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
     store.append(_entries(spark, [1, 2]), batch=1)
-    # Simulate a stop mid-write: an attempt folder with data but no commit marker.
-    partial = store._batches().write(2, _entries(spark, [3]).withColumn("id", F.lit(99).cast("bigint"))
-                                     .select(*store.read().columns))
-    import os
-    os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
+    broken = _entries(spark, [3, 4]).withColumn(
+        "query", F.when(F.col("decision_key") == 4, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("query")))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.batches().write(2, broken.withColumn("id", F.lit(99).cast("bigint")))
     assert store.read().count() == 2
     store.append(_entries(spark, [3, 4]), batch=2)
     assert sorted(r.id for r in store.read().collect()) == [1, 2, 3, 4]
 
 
+def test_batch_that_runs_again_replaces_its_own_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), MERGED_COMPLAINTS_SCHEMA)
+    row = lambda number: spark.createDataFrame(
+        [(number, "noise", "Ward 1", "low", 3, "pending", T0, None, None, None, T0, None)], MERGED_COMPLAINTS_SCHEMA)
+    assert (table.last(), table.latest().count(), table.before(9).count()) == (None, 0, 0)
+    for batch, number in ((1, 10), (2, 20), (2, 21), (3, 30)):
+        assert [r.id for r in table.write(batch, row(number)).collect()] == [number]
+    assert sorted((r.batch, r.id) for r in table.every().collect()) == [(1, 10), (2, 21), (3, 30)]
+    assert sorted(r.id for r in table.before(3).collect()) == [10, 21]
+
+
 def test_reset_restarts_ids(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
     store.append(_entries(spark, [1, 2, 3]), batch=1)
@@ -69,10 +81,11 @@ def test_reset_restarts_ids(spark, tmp_path):
     assert [r.id for r in out.collect()] == [1]
 
 
-def test_snapshot_store_versions(spark, tmp_path):
-    store = SnapshotStore(spark, str(tmp_path / "snap"), MERGED_COMPLAINTS_SCHEMA)
-    assert store.current().count() == 0
-    row = (1, "noise", "Ward 1", "low", 3, "pending", T0, None, None, None, T0, None)
-    store.write_next(spark.createDataFrame([row], MERGED_COMPLAINTS_SCHEMA))
-    store.write_next(spark.createDataFrame([row, row], MERGED_COMPLAINTS_SCHEMA))
-    assert store.current().count() == 2
+def test_snapshots_of_merged_complaints(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "snapshots"), MERGED_COMPLAINTS_SCHEMA)
+    table.write(0, spark.createDataFrame(
+        [(1, "noise", "Ward 1", "low", 3, "pending", T0, None, None, None, T0, None)], MERGED_COMPLAINTS_SCHEMA))
+    change = spark.createDataFrame([(1, "resolved", T0, 1.0, None, T0 + dt.timedelta(days=1))], UPDATES_SCHEMA)
+    first = merge_updates(table, change).collect()
+    assert first == merge_updates(table, change).collect() == table.latest().collect()
+    assert (table.last(), first[0].status) == (2, "resolved")

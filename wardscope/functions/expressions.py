@@ -74,6 +74,29 @@ def lower_equals(c: str | Column, value: str) -> Column:
     return F.lower(col_of(c)) == F.lower(F.lit(value))
 
 
+def usable_days(c: str | Column) -> Column:
+    """A duration that can be added up exactly; NaN and a billion days or more, either way, count as missing."""
+    return F.when(F.abs(col_of(c)) < F.lit(1e9), col_of(c))
+
+
+def json_object(text: str | Column) -> Column:
+    """The text if it is one JSON object and nothing else, otherwise null.
+
+    Spark's parser stops after the first value it reads. The text is therefore also read as the
+    only item of one array and as the first of two items of another: text that goes on after the
+    object fails there, or closes both arrays after equally many items.
+    """
+    c = col_of(text)
+    alone, followed = (F.size(F.from_json(F.concat(F.lit("["), c, F.lit(end)), "array<string>")) for end in ("]", ",0]"))
+    is_object = F.schema_of_variant(F.try_parse_json(c)).startswith("OBJECT")
+    return F.when(is_object & (alone == 1) & (followed == 2), c)
+
+
+def has_error_key(result: str | Column) -> Column:
+    """True when a JSON text is an object with an 'error' key."""
+    return F.coalesce(F.array_contains(F.json_object_keys(json_object(result)), "error"), F.lit(False))
+
+
 def tidy_spaces(c: str | Column) -> Column:
     """Text without Unicode white space at its ends, each inner run of it made one space."""
     return F.trim(F.regexp_replace(col_of(c), r"(?U)\s+", " "))

@@ -23,14 +23,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardscope.functions.expressions import usable_days
+
 CUBE_KEYS: tuple[str, ...] = (
     "neighborhood", "category", "income_band", "status", "severity", "resolution_days",
 )
 
 
+def _cube_keys() -> list[Column]:
+    return [usable_days(k).alias(k) if k == "resolution_days" else F.col(k) for k in CUBE_KEYS]
+
+
 def complaint_cube(complaints: DataFrame, extra_keys: dict[str, Column] | None = None) -> DataFrame:
     """Aggregate complaints to cube cells; ``extra_keys`` adds named key expressions to the grain."""
-    keys = [F.col(k) for k in CUBE_KEYS]
+    keys = _cube_keys()
     keys += [expr.alias(name) for name, expr in (extra_keys or {}).items()]
     return complaints.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -42,7 +48,7 @@ def complaint_cube(complaints: DataFrame, extra_keys: dict[str, Column] | None =
 
 def rows_as_cube(complaints: DataFrame, extra_keys: dict[str, Column] | None = None) -> DataFrame:
     """Raw complaints in cube shape, one cell per row (no shuffle)."""
-    cols = [F.col(k) for k in CUBE_KEYS]
+    cols = _cube_keys()
     cols += [expr.alias(name) for name, expr in (extra_keys or {}).items()]
     return complaints.select(
         *cols,

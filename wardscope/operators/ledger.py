@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, KNOWN_FUNCTIONS, AuditConfig
+from wardscope.functions.expressions import has_error_key, json_object
 from wardscope.functions.numbering import number_rows
 
 
@@ -28,15 +29,17 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["decision_key", "call_seq"])
 
 
+def backing(result: Column) -> Column:
+    """A cited result that holds data: one whole JSON object without an 'error' key, otherwise null."""
+    whole = json_object(result)
+    return F.when(~F.array_contains(F.json_object_keys(whole), "error"), whole)
+
+
 def neighborhoods_in(result: Column) -> Column:
     """Names a cited result mentions: each object's 'neighborhood' in a 'neighborhood_breakdown'
     array and each key of a 'by_neighborhood' object.  Null results, text that is not one whole
     JSON object, and objects with an 'error' key give []."""
-    # Parsed as the only item of an array, because the parser ignores text after a lone object.
-    items = F.from_json(F.concat(F.lit("["), result, F.lit("]")), "array<string>")
-    usable = (F.size(items) == 1) & F.coalesce(
-        ~F.array_contains(F.json_object_keys(result), "error"), F.lit(False))
-    result = F.when(usable, result)
+    result = backing(result)
     breakdown = F.from_json(F.get_json_object(result, "$.neighborhood_breakdown"), "array<string>")
     names = F.transform(F.coalesce(breakdown, F.array().cast("array<string>")),
                         lambda item: F.get_json_object(item, "$.neighborhood"))
@@ -154,7 +157,7 @@ def ledger_function_usage(ledger: DataFrame) -> DataFrame:
         F.sum("k").cast("bigint").alias("calls"), F.count(F.lit(1)).cast("bigint").alias("entries"))
     cited = ledger.select("id", F.explode("data_points_cited").alias("d")).select(
         "id", F.col("d.function").alias("function"),
-        F.coalesce(F.array_contains(F.json_object_keys(F.col("d.result")), F.lit("error")), F.lit(False)).alias("is_error"),
+        has_error_key("d.result").alias("is_error"),
     )
     cited_entry = cited.groupBy("function", "id").agg(F.count(F.when(F.col("is_error"), F.lit(1))).alias("errors"))
     cite_usage = cited_entry.groupBy("function").agg(

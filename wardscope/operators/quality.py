@@ -145,12 +145,13 @@ def upsert_complaints(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(*out, F.when(applies, F.col("u_updated_at")).otherwise(F.col("stored_at")).alias("updated_at"))
 
 
-def merge_updates(store, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into a complaints ``SnapshotStore``: read the current snapshot, write the
-    merged table as the next snapshot and return it.  Merging the same updates again writes an
-    identical snapshot."""
-    current = store.current()
-    return store.write_next(upsert_complaints(current, updates))
+def merge_updates(table, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into complaints kept as a ``BatchTable`` of whole snapshots, the newest of
+    which counts: write the merged table as the next one and return it.  Merging the same updates
+    again writes an identical snapshot."""
+    last = table.last()
+    number = 0 if last is None else last
+    return table.write(number + 1, upsert_complaints(table.of(number), updates))
 
 
 def unknown_update_ids(complaints: DataFrame, updates: DataFrame) -> DataFrame:

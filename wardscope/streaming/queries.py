@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
 from wardscope.functions import is_open, is_resolved, r1_exact
+from wardscope.functions.expressions import usable_days
 from wardscope.functions.numbering import number_rows
 from wardscope.operators.cube import EXACT, exact_mean
 from wardscope.operators.disparity import alert_expr, rounded_ratio
 from wardscope.operators.ledger import ledger_build
-from wardscope.sources.store import FolderLog
+from wardscope.sources.store import BatchTable
 from wardscope.sources.tables import (
     CALLS_SCHEMA, COMPLAINT_COLUMNS, COMPLAINTS_SCHEMA, DECISIONS_SCHEMA, LEDGER_SCHEMA,
 )
@@ -43,18 +44,18 @@ def ingest_complaints(stream: DataFrame, store: str, checkpoint: str,
     with the batches before it and counts once.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
-        log = FolderLog(batch.sparkSession, store, COMPLAINTS_SCHEMA)
+        table = BatchTable(batch.sparkSession, store, COMPLAINTS_SCHEMA)
         rows = batch.select(*COMPLAINT_COLUMNS).persist()
         first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
-        known = log.read_before(batch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
-        log.write(batch_id, rows.subtract(known))
+        known = table.before(batch_id).where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        table.write(batch_id, rows.subtract(known))
         rows.unpersist()
 
     return _run(stream.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, store: str) -> DataFrame:
-    return FolderLog(spark, store, COMPLAINTS_SCHEMA).read_before()
+    return BatchTable(spark, store, COMPLAINTS_SCHEMA).every().drop("batch")
 
 
 # --- backlog counts --------------------------------------------------------------------------
@@ -96,23 +97,22 @@ def backlog_counts(stream: DataFrame, store: str, checkpoint: str, available_now
     the batch's number, so a batch that runs again after a stop counts once.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
-        changes = FolderLog(batch.sparkSession, f"{store}/changes", _CHANGE_SCHEMA)
-        counts = FolderLog(batch.sparkSession, f"{store}/counts", _BACKLOG_SCHEMA)
+        changes = BatchTable(batch.sparkSession, f"{store}/changes", _CHANGE_SCHEMA)
+        counts = BatchTable(batch.sparkSession, f"{store}/counts", _BACKLOG_SCHEMA)
         rows = batch.groupBy("id").agg(F.max(F.struct(*_VERSION.fieldNames())).alias("latest")).persist()
-        known = (changes.read_before(batch_id).where(_near_ids(rows))
+        known = (changes.before(batch_id).where(_near_ids(rows))
                  .groupBy(F.col("id").alias("known_id")).agg(F.max("latest").alias("before")))
         changed = (rows.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
                    .where(F.col("before").isNull() | (F.col("latest") > F.col("before"))))
-        written = changes.write(batch_id, changed.select("id", "latest", "before").repartitionByRange("id"))
+        moved = changes.write(batch_id, changed.select("id", "latest", "before").repartitionByRange("id"))
         rows.unpersist()
-        moved = batch.sparkSession.read.schema(_CHANGE_SCHEMA).parquet(written)
 
         def counted(version: str, sign: int) -> DataFrame:
             return moved.where(F.col(version).isNotNull()).select(
                 f"{version}.neighborhood", (is_open(f"{version}.status").cast("long") * sign).alias("open_complaints"),
                 F.lit(sign).cast("long").alias("total_complaints"))
 
-        counts.write(batch_id, counts.latest_before(batch_id)
+        counts.write(batch_id, counts.of(batch_id - 1)
                      .unionByName(counted("latest", 1)).unionByName(counted("before", -1))
                      .groupBy("neighborhood").agg(F.sum("open_complaints").alias("open_complaints"),
                                                   F.sum("total_complaints").alias("total_complaints")))
@@ -121,8 +121,8 @@ def backlog_counts(stream: DataFrame, store: str, checkpoint: str, available_now
 
 
 def read_backlog_counts(spark: SparkSession, store: str) -> DataFrame:
-    log = FolderLog(spark, f"{store}/counts", _BACKLOG_SCHEMA)
-    return log.latest_before().where(F.col("neighborhood").isNotNull() & (F.col("total_complaints") > 0))
+    counts = BatchTable(spark, f"{store}/counts", _BACKLOG_SCHEMA).latest()
+    return counts.where(F.col("neighborhood").isNotNull() & (F.col("total_complaints") > 0))
 
 
 # --- daily counts ----------------------------------------------------------------------------
@@ -141,18 +141,18 @@ def daily_counts(stream: DataFrame, store: str, checkpoint: str, available_now:
     from the table before it.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
-        log = FolderLog(batch.sparkSession, store, _DAILY_SCHEMA)
+        table = BatchTable(batch.sparkSession, store, _DAILY_SCHEMA)
         counted = (batch.where(F.col("date_reported").isNotNull())
                    .groupBy(F.to_date("date_reported").alias("day"), "category")
                    .agg(F.count(F.lit(1)).alias("complaints"), F.count_if(is_resolved()).alias("resolved")))
-        log.write(batch_id, log.latest_before(batch_id).unionByName(counted).groupBy("day", "category")
+        table.write(batch_id, table.of(batch_id - 1).unionByName(counted).groupBy("day", "category")
                   .agg(F.sum("complaints").alias("complaints"), F.sum("resolved").alias("resolved")))
 
     return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def read_daily_counts(spark: SparkSession, store: str) -> DataFrame:
-    return FolderLog(spark, store, _DAILY_SCHEMA).latest_before()
+    return BatchTable(spark, store, _DAILY_SCHEMA).latest()
 
 
 # --- disparity alert ----------------------------------------------------------------------------
@@ -168,7 +168,8 @@ def disparity_alert_stream(stream: DataFrame, store: str, checkpoint: str, confi
     """The low-over-high ratio and alert, kept current: exact running sums per band (two rows of state)."""
     bands = (stream.where(is_resolved() & F.col("income_band").isin(config.low_band, config.high_band))
              .groupBy("income_band")
-             .agg(F.sum(F.col("resolution_days").cast(EXACT)).alias("s"), F.count("resolution_days").alias("k")))
+             .agg(F.sum(usable_days("resolution_days").cast(EXACT)).alias("s"),
+                  F.count(usable_days("resolution_days")).alias("k")))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         row = batch.agg(
@@ -178,13 +179,13 @@ def disparity_alert_stream(stream: DataFrame, store: str, checkpoint: str, confi
                                 F.max(F.when(F.col("income_band") == config.high_band, F.col("k"))))).alias("high_avg"),
         ).withColumn("disparity_ratio", rounded_ratio(F.col("low_avg"), F.col("high_avg")))
         row = row.withColumn("alert", alert_expr(F.col("disparity_ratio"), F.col("low_avg"), F.col("high_avg"), config))
-        FolderLog(batch.sparkSession, store, _ALERT_SCHEMA).write(batch_id, row)
+        BatchTable(batch.sparkSession, store, _ALERT_SCHEMA).write(batch_id, row)
 
     return _run(bands.writeStream.outputMode("complete").foreachBatch(fold), checkpoint, available_now)
 
 
 def read_disparity_alert(spark: SparkSession, store: str) -> DataFrame:
-    current = FolderLog(spark, store, _ALERT_SCHEMA).latest_before()
+    current = BatchTable(spark, store, _ALERT_SCHEMA).latest()
     # One row even before any resolved low/high row has arrived.
     return current.agg(*[F.max(c).alias(c) for c in ("low_avg", "high_avg", "disparity_ratio")],
                        F.coalesce(F.max("alert"), F.lit(False)).alias("alert"))
@@ -192,9 +193,8 @@ def read_disparity_alert(spark: SparkSession, store: str) -> DataFrame:
 
 # --- ledger append -------------------------------------------------------------------------------
 
-_ENTRY_SCHEMA = T.StructType([T.StructField("decision_key", T.LongType())] + LEDGER_SCHEMA.fields
-                             + [T.StructField("batch", T.LongType())])
-_MARK_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_id", T.LongType())])
+_ENTRY_SCHEMA = T.StructType([T.StructField("decision_key", T.LongType())] + LEDGER_SCHEMA.fields)
+_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
 def ledger_stream(decisions: DataFrame, calls: DataFrame, store: str, checkpoint: str,
@@ -204,9 +204,8 @@ def ledger_stream(decisions: DataFrame, calls: DataFrame, store: str, checkpoint
     Each micro-batch stores its raw decisions and calls, rebuilds the entries of
     the decisions it touched from everything stored so far (so calls arriving
     after their decision are included), keeps the id an entry already has and
-    numbers new entries after the largest id.  Everything a batch writes lives
-    in folders named by its batch id, so a re-run batch replaces only its own
-    output.
+    numbers new entries after the largest id.  A batch that runs again replaces
+    only its own output.
     """
     d = decisions.select(F.lit("d").alias("kind"), "decision_key", "logged_at", "query", "response",
                          *[F.lit(None).cast(f.dataType).alias(f.name) for f in CALLS_SCHEMA.fields[1:]])
@@ -217,41 +216,34 @@ def ledger_stream(decisions: DataFrame, calls: DataFrame, store: str, checkpoint
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw_d = FolderLog(spark, f"{store}/decisions", DECISIONS_SCHEMA)
-        raw_c = FolderLog(spark, f"{store}/calls", CALLS_SCHEMA)
-        entries = FolderLog(spark, f"{store}/entries", _ENTRY_SCHEMA)
-        marks = FolderLog(spark, f"{store}/high_water", _MARK_SCHEMA)
-        raw_d.write(batch_id, batch.where(F.col("kind") == "d").select(*DECISIONS_SCHEMA.fieldNames()))
-        raw_c.write(batch_id, batch.where(F.col("kind") == "c").select(*CALLS_SCHEMA.fieldNames()))
-        offset = int(marks.latest_before(batch_id).agg(F.max("max_id")).first()[0] or 0)
+        raw_d = BatchTable(spark, f"{store}/decisions", DECISIONS_SCHEMA)
+        raw_c = BatchTable(spark, f"{store}/calls", CALLS_SCHEMA)
+        entries = BatchTable(spark, f"{store}/entries", _ENTRY_SCHEMA)
+        marks = BatchTable(spark, f"{store}/high_water", _MARK_SCHEMA)
+        raw_d.write(batch_id, batch.where(F.col("kind") == "d"))
+        raw_c.write(batch_id, batch.where(F.col("kind") == "c"))
+        offset = int(marks.of(batch_id - 1).agg(F.max("max_id")).first()[0] or 0)
         lo, hi = batch.agg(F.min("decision_key"), F.max("decision_key")).first()
-        if lo is None:
-            marks.write(batch_id, spark.createDataFrame([(batch_id, offset)], _MARK_SCHEMA))
-            return
         # Decision keys grow with logging time, so history is read only over this batch's key
         # range: the range test reaches the Parquet scan and skips files outside it.
         in_range = F.col("decision_key").between(F.lit(lo), F.lit(hi))
         touched = batch.select("decision_key").distinct()
-        upto_d = [n for n in raw_d.committed() if n <= batch_id]
-        upto_c = [n for n in raw_c.committed() if n <= batch_id]
-        all_d = raw_d.read(upto_d).where(in_range).join(touched, "decision_key", "left_semi")
-        all_c = raw_c.read(upto_c).where(in_range).join(touched, "decision_key", "left_semi")
+        all_d = raw_d.before(batch_id + 1).where(in_range).join(touched, "decision_key", "left_semi")
+        all_c = raw_c.before(batch_id + 1).where(in_range).join(touched, "decision_key", "left_semi")
         built = ledger_build(all_d, all_c)
-        ids = entries.read_before(batch_id).where(in_range).select("decision_key", "id").distinct()
+        ids = entries.before(batch_id).where(in_range).select("decision_key", "id").distinct()
         known = built.join(ids, "decision_key", "inner")
         fresh = number_rows(built.join(ids, "decision_key", "left_anti"), [F.col("decision_key").asc()], "_n") \
             .withColumn("id", (F.lit(offset) + F.col("_n")).cast("bigint")).drop("_n")
-        out = known.unionByName(fresh).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        written = entries.write(batch_id, out.select(*_ENTRY_SCHEMA.fieldNames()))
-        top = spark.read.schema(_ENTRY_SCHEMA).parquet(written).agg(F.max("id")).first()[0]
-        marks.write(batch_id, spark.createDataFrame([(batch_id, max(offset, int(top or 0)))], _MARK_SCHEMA))
+        written = entries.write(batch_id, known.unionByName(fresh))
+        marks.write(batch_id, written.agg(F.greatest(F.lit(offset), F.max("id")).alias("max_id")))
 
     return _run(both.writeStream.foreachBatch(fold), checkpoint, available_now)
 
 
 def read_streamed_ledger(spark: SparkSession, store: str) -> DataFrame:
     """The current ledger: each decision's entry from the latest batch that wrote it."""
-    entries = FolderLog(spark, f"{store}/entries", _ENTRY_SCHEMA).read_before()
-    cols = [f.name for f in _ENTRY_SCHEMA.fields if f.name not in ("decision_key", "batch")]
+    entries = BatchTable(spark, f"{store}/entries", _ENTRY_SCHEMA).every()
+    cols = LEDGER_SCHEMA.fieldNames()
     latest = entries.groupBy("decision_key").agg(F.max_by(F.struct(*cols), "batch").alias("e"))
     return latest.select("e.id", "decision_key", *[f"e.{c}" for c in cols if c != "id"])

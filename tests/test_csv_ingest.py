@@ -97,8 +97,29 @@ def test_csv_files_with_another_date_format(spark, tmp_path):
         ",".join(TEXT_FIELDS) + "\n"
         "1,noise,Ward 1,low,2,resolved,04/03/2025,2025-03-09 10:00:00,5,ok\n"
         "2,noise,Ward 1,low,2,pending,2025-02-30,,,\n")
-    rows = jobs.complaint_csv_files(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), "dd/MM/yyyy").collect()
+    jobs.complaint_csv_files(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), "dd/MM/yyyy")
+    rows = spark.read.parquet(str(tmp_path / "out/complaints")).collect()
     assert [(r.id, r.date_reported, r.date_resolved) for r in rows] == [
         (1, dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 9, 10))]
     refused = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
     assert [(r.raw_id, r.reason) for r in refused] == [("2", "bad_date_reported")]
+
+
+def test_csv_folder_is_read_by_header_and_reported_per_file(spark, tmp_path):
+    # Made-up export files: usual columns, another order with more and fewer columns, no lines at all.
+    folder = tmp_path / "exports"
+    (folder / "source_file=march+april 2025.csv").mkdir(parents=True)
+    header = ",".join(TEXT_FIELDS)
+    (folder / "a.csv").write_text(
+        f'{header}\n1,noise,Ward 1,low,2,resolved,2025-03-04,,5,"first, ""second""\nthird line"\n{header}\nx,noise,,,,,,,,\n')
+    (folder / "source_file=march+april 2025.csv" / "part-0.csv").write_text(
+        "extra,category,status,id,date_reported\n?,pothole,pending,7,05/03/2025\n?,garbage,resolved,8,2025-03-01\n")
+    (folder / "none.csv").write_text(header + "\n")
+    report = jobs.complaint_csv_files(spark, str(folder), str(tmp_path / "out"), "dd/MM/yyyy")
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("a.csv", 1, 1, 1, dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 4)),
+        ("march+april 2025.csv", 2, 0, 0, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 5)),
+        ("none.csv", 0, 0, 0, None, None)]
+    rows = {r.id: r for r in spark.read.parquet(str(tmp_path / "out/complaints")).collect()}
+    assert rows[1].citizen_feedback == 'first, "second"\nthird line'
+    assert (rows[7].category, rows[7].status, rows[7].neighborhood, rows[7].severity) == ("pothole", "pending", None, None)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import assert_same, duck
 from wardscope import jobs
-from wardscope.operators import breakdowns, disparity, fairness, profile, summary
+from wardscope.operators import answers, breakdowns, disparity, evidence, fairness, profile, summary
 
 CASES = [
     ("fairness_scores", fairness.FAIRNESS_SCORES_SQL),
@@ -20,6 +20,10 @@ CASES = [
     ("data_quality_profile", summary.DATA_QUALITY_PROFILE_SQL),
     ("status_vocabulary", summary.STATUS_VOCABULARY_SQL),
     ("backlog_by_neighborhood", breakdowns.BACKLOG_BY_NEIGHBORHOOD_SQL),
+    ("backlog_history", breakdowns.BACKLOG_HISTORY_SQL),
+    ("disparity_at_equal_mix", evidence.DISPARITY_AT_EQUAL_MIX_SQL),
+    ("disparity_onset", evidence.DISPARITY_ONSET_SQL),
+    ("question_sessions", answers.QUESTION_SESSIONS_SQL),
     ("category_resolution", breakdowns.CATEGORY_RESOLUTION_SQL),
     ("resolution_cells", breakdowns.RESOLUTION_CELLS_SQL),
     ("resolution_matrix", breakdowns.RESOLUTION_MATRIX_SQL),

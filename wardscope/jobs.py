@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.operators import batch, breakdowns, disparity, fairness, ledger, models, profile, quality, recommend, requests, summary
+from wardscope.operators import (
+    answers, batch, breakdowns, disparity, evidence, fairness, ledger, models, profile, quality, recommend, requests, summary)
 from wardscope.operators.cube import complaint_cube, rows_as_cube
-from wardscope.plans import dashboard, dispatch, reports
+from wardscope.plans import clean_audit, dashboard, dispatch, reports
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
 from wardscope.sources.tables import read_table
@@ -97,6 +98,12 @@ def backlog_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.backlog_by_neighborhood(_cube(spark, data_dir))
 
 
+def backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open complaints per neighborhood on every past day with a change, by the current rows."""
+    return breakdowns.backlog_history(
+        quality.upsert_complaints(_complaints(spark, data_dir), _table(spark, data_dir, "complaint_updates")))
+
+
 def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.category_resolution(_cube(spark, data_dir))
 
@@ -235,6 +242,20 @@ def profile_sample(spark: SparkSession, data_dir: str, neighborhood: str | None
     return profile.profile_sample(_complaints(spark, data_dir), req)
 
 
+# --- whether a gap holds up -------------------------------------------------------------
+
+def disparity_at_equal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.disparity_at_equal_mix(_cube(spark, data_dir))
+
+
+def disparity_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.disparity_confidence(_cube(spark, data_dir))
+
+
+def disparity_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.disparity_onset(rows_as_cube(_complaints(spark, data_dir), {"month": fairness.report_month()}))
+
+
 # --- ledger ----------------------------------------------------------------------------
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -295,6 +316,16 @@ def orphan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.orphan_calls(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
 
 
+def unbacked_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures in answers that no cited result contains."""
+    return answers.unbacked_figures(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
+
+
+def question_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each question with the sitting it was asked in."""
+    return answers.question_sessions(_table(spark, data_dir, "decisions"), gap_minutes)
+
+
 # --- export hygiene ------------------------------------------------------------------------
 
 def complaint_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,14 +363,14 @@ def complaint_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/complaints")
 
 
-def complaint_csv_files(spark: SparkSession, path: str, out_dir: str, date_format: str | None = None) -> DataFrame:
-    """Load CSV export files (a file, folder or pattern) as ``complaint_csv_load`` loads the table.
+def complaint_csv_files(spark: SparkSession, path: str, out_dir: str, date_format: str | None = None,
+                        multi_line: bool = True) -> DataFrame:
+    """Load CSV export files (a file, folder or pattern) as ``complaint_csv_load`` loads the table,
+    and report per file what was loaded and rejected.
 
     ``date_format`` names a further Spark datetime pattern in which the files write dates.
     """
-    csv_ingest.ingest_export(csv_ingest.read_export_csv(spark, path), f"{out_dir}/complaints",
-                             f"{out_dir}/quarantine", mode="errorifexists", date_format=date_format)
-    return spark.read.parquet(f"{out_dir}/complaints")
+    return csv_ingest.import_csv_folder(spark, path, out_dir, date_format, multi_line)
 
 
 def complaint_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +408,14 @@ def attention_vs_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.attention_vs_fairness(_shared_cube(spark, data_dir), _table(spark, data_dir, "ledger"))
 
 
+def clean_fairness_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge exports, status changes and raw export lines, tidy the spellings, and score the
+    neighborhoods. Tables go to ``out_dir`` (a fresh folder under the checkpoint root by default)."""
+    return clean_audit.clean_fairness_audit(
+        _complaints(spark, data_dir), _table(spark, data_dir, "complaint_updates"),
+        _table(spark, data_dir, "complaint_text"), out_dir or scratch_path(spark, "clean-audit"))
+
+
 # --- predictions ---------------------------------------------------------------------------------
 
 def resolution_days_model(spark: SparkSession, data_dir: str) -> DataFrame:

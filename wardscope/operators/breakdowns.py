@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.config import DEFAULT_CONFIG, AuditConfig
@@ -13,6 +13,7 @@ from wardscope.functions import is_open, is_resolved, r1_exact
 from wardscope.functions.expressions import wall_micros
 from wardscope.operators.cube import exact_mean, weighted_count, weighted_sum
 from wardscope.operators.fairness import resolution_ranking, score_cells, tier
+from wardscope.operators.quality import COMPLAINT_UPSERT_SQL
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -39,6 +40,28 @@ def _mean_days(keys: list[str], cube: DataFrame, exact: bool = False) -> DataFra
     )
 
 
+def backlog_history(current: DataFrame) -> DataFrame:
+    """Open complaints per neighborhood at the end of every day on which some opened or closed.
+
+    ``current`` holds each complaint once. A complaint counts from its report day to its resolve
+    day, which is never taken to be earlier; resolved ones without a resolve date and other
+    statuses are left out. Only openings and closings are counted and added up, so a complaint
+    costs two rows at most, however long it stays open.
+    """
+    opened_on, resolved_on = F.to_date("date_reported"), F.to_date("date_resolved")
+    known = current.where(
+        F.col("neighborhood").isNotNull() & F.col("date_reported").isNotNull()
+        & (is_open() | (is_resolved() & F.col("date_resolved").isNotNull())))
+    event = lambda day, opened, closed: F.struct(
+        day.alias("day"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    closing = F.when(is_resolved(), event(F.greatest(opened_on, resolved_on), 0, 1))
+    events = known.select("neighborhood", F.explode(F.array_compact(F.array(event(opened_on, 1, 0), closing))).alias("event"))
+    days = events.groupBy("neighborhood", "event.day").agg(
+        F.sum("event.opened").alias("opened"), F.sum("event.closed").alias("closed"))
+    so_far = Window.partitionBy("neighborhood").orderBy("day")
+    return days.withColumn("open_complaints", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def category_resolution(cube: DataFrame) -> DataFrame:
     """Unrounded mean days and count of resolved complaints per non-null category."""
     return _mean_days(["category"], cube.where(F.col("category").isNotNull()))
@@ -182,3 +205,15 @@ SELECT neighborhood,
        CAST(count(*) AS BIGINT) AS open_complaints, min(date_reported) AS oldest_reported
 FROM o GROUP BY ALL
 """
+
+BACKLOG_HISTORY_SQL = f"""
+WITH current_rows AS ({COMPLAINT_UPSERT_SQL}),
+known AS (SELECT neighborhood, status, CAST(date_reported AS DATE) AS a, CAST(date_resolved AS DATE) AS b FROM current_rows
+               WHERE neighborhood IS NOT NULL AND date_reported IS NOT NULL
+                 AND (status IN ('pending', 'in_progress') OR (status = 'resolved' AND date_resolved IS NOT NULL))),
+events AS (SELECT neighborhood, a AS day, 1 AS o, 0 AS c FROM known
+           UNION ALL SELECT neighborhood, greatest(a, b), 0, 1 FROM known WHERE status = 'resolved')
+SELECT neighborhood, day, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(c) AS BIGINT) AS closed,
+       CAST(sum(sum(o - c)) OVER (PARTITION BY neighborhood ORDER BY day) AS BIGINT) AS open_complaints
+FROM events GROUP BY neighborhood, day
+"""

@@ -19,8 +19,11 @@ the result does not depend on the session time zone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardscope.config import NULL_TOKENS
 from wardscope.sources.tables import COMPLAINT_TEXT_SCHEMA, TEXT_FIELDS
@@ -34,26 +37,54 @@ TYPED_COLUMNS: tuple[str, ...] = (
     "source_file", "line_no", "id", "category", "neighborhood", "income_band", "severity", "status",
     "date_reported", "date_resolved", "resolution_days", "citizen_feedback",
 )
+# Why a repeated header line is dropped; it is not quarantined.
+HEADER = "header"
 QUARANTINE_COLUMNS: tuple[str, ...] = ("source_file", "line_no", "reason", "raw_id", "raw_date_reported")
 
 
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV export files with a declared all-text schema; adds ``source_file``.
+def _source_name(path: Column) -> Column:
+    """The name of an export file. One that Spark wrote into a folder ``source_file=<name>`` has that name."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(decoded, r"/source_file=([^/]+)/[^/]*$", 1)
+    return F.coalesce(F.nullif(folder, F.lit("")), F.regexp_extract(decoded, r"([^/]*)$", 1))
+
+
+def export_files(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files at ``path``: a file, a pattern, or a folder with its subfolders. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return [row["path"] for row in files.select("path").orderBy("path").collect()]
+
+
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV export files as text fields, found by each file's own header; adds ``source_file``.
 
-    Doubled quotes are unescaped.  ``multi_line`` allows quoted newlines but
-    stops a file from being split across tasks, so it is off by default.
-    ``line_no`` is not known to the CSV reader and is left null.
+    Headers are read first, one line a file, and files with the same header are then read
+    together. Fields that a file lacks are null, further ones are ignored. Doubled quotes are
+    unescaped. ``multi_line`` allows quoted line breaks; turning it off lets Spark split large
+    files, for exports that are known to have none. ``line_no`` is unknown to the CSV reader and
+    is left null.
     """
-    text_schema = ", ".join(f"`{name}` STRING" for name in TEXT_FIELDS)
-    df = (spark.read.schema(text_schema)
-          .options(header=True, escape='"', quote='"', multiLine=multi_line, mode="PERMISSIVE",
-                   nullValue="\u0000", emptyValue="")
-          .csv(path))
-    return df.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        *[F.col(name) for name in TEXT_FIELDS],
-    )
+    options = {"header": True, "escape": '"', "quote": '"', "multiLine": multi_line, "mode": "PERMISSIVE",
+               "nullValue": "\u0000", "emptyValue": ""}
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**options).csv(file).columns)
+
+    files = export_files(spark, path)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, columns in zip(files, pool.map(header, files), strict=True):
+            by_header.setdefault(columns, []).append(file)
+    rows = spark.createDataFrame([], COMPLAINT_TEXT_SCHEMA)
+    for columns, alike in by_header.items():
+        if columns:
+            schema = StructType([StructField(name, StringType()) for name in columns])
+            read = spark.read.schema(schema).options(**options).csv(alike)
+            rows = rows.unionByName(read.select(
+                _source_name(F.col("_metadata.file_path")).alias("source_file"),
+                F.lit(None).cast("bigint").alias("line_no"),
+                *[F.col(f"`{name}`") if name in columns else F.lit(None).cast("string").alias(name) for name in TEXT_FIELDS]))
+    return rows
 
 
 def null_token(c: Column) -> Column:
@@ -76,9 +107,9 @@ def _stripped(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _parsed(rows: DataFrame, date_format: str | None = None) -> DataFrame:
-    body = rows.where(F.coalesce(F.col("id") != F.lit("id"), F.lit(True)))
-    cleaned = body.select(
+def parse_rows(rows: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Every export line with its typed fields and the ``reason`` it is not kept for, null if it is."""
+    cleaned = rows.select(
         "source_file", "line_no",
         F.col("id").alias("raw_id"), F.col("date_reported").alias("raw_date_reported"),
         *[null_token(F.col(name)).alias(name) for name in TEXT_FIELDS],
@@ -86,7 +117,8 @@ def _parsed(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     id_value = F.when(F.col("id").rlike(_INTEGER), F.col("id").try_cast("bigint"))
     reported = parse_timestamp(F.col("date_reported"), date_format)
     reason = (
-        F.when(id_value.isNull(), F.lit("bad_id"))
+        F.when(F.col("raw_id") == F.lit("id"), F.lit(HEADER))
+        .when(id_value.isNull(), F.lit("bad_id"))
         .when(F.col("date_reported").isNotNull() & reported.isNull(), F.lit("bad_date_reported"))
     )
     return cleaned.select(
@@ -106,12 +138,12 @@ def _parsed(rows: DataFrame, date_format: str | None = None) -> DataFrame:
 
 def load_complaint_rows(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed complaint rows for every kept export line (source_file and line_no copied)."""
-    return _parsed(rows, date_format).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    return parse_rows(rows, date_format).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def quarantine_rows(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Rejected export lines with the reason and the two raw fields as written."""
-    return _parsed(rows, date_format).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return parse_rows(rows, date_format).where(F.col("reason") != HEADER).select(*QUARANTINE_COLUMNS)
 
 
 def ingest_export(rows: DataFrame, complaints_path: str, quarantine_path: str, mode: str = "append",
@@ -125,8 +157,32 @@ def ingest_export(rows: DataFrame, complaints_path: str, quarantine_path: str, m
     quarantine_rows(rows, date_format).write.mode(mode).parquet(quarantine_path)
 
 
+def import_csv_folder(spark: SparkSession, path: str, out_dir: str, date_format: str | None = None,
+                      multi_line: bool = True) -> DataFrame:
+    """Load every CSV export file at ``path`` and report per file what became of its lines.
+
+    Writes the kept rows to ``<out_dir>/complaints`` and the rejected ones, with file and reason,
+    to ``<out_dir>/quarantine``; neither may exist yet. The report has one row per file, also for
+    one without lines: loaded, quarantined and headers (repeated ones) add up to its lines.
+    """
+    # The files are parsed once; the tables and the report read the parsed rows.
+    parsed = parse_rows(read_export_csv(spark, path, multi_line), date_format).checkpoint(eager=True)
+    kept, reason = F.col("reason").isNull(), F.col("reason")
+    parsed.where(kept).select(*TYPED_COLUMNS).write.parquet(f"{out_dir}/complaints")
+    parsed.where(reason != HEADER).select(*QUARANTINE_COLUMNS).write.parquet(f"{out_dir}/quarantine")
+    files = spark.createDataFrame([(file,) for file in export_files(spark, path)], "path string").select(
+        _source_name(F.col("path")).alias("source_file")).distinct()
+    counted = parsed.groupBy("source_file").agg(
+        F.count_if(kept).alias("loaded"), F.count_if(reason != HEADER).alias("quarantined"),
+        F.count_if(reason == HEADER).alias("headers"),
+        F.min(F.when(kept, F.col("date_reported"))).alias("first_reported"),
+        F.max(F.when(kept, F.col("date_reported"))).alias("last_reported"))
+    return files.join(counted, "source_file", "left").fillna(0, ["loaded", "quarantined", "headers"])
+
+
 __all__ = [
     "COMPLAINT_TEXT_SCHEMA",
+    "import_csv_folder",
     "ingest_export",
     "load_complaint_rows",
     "parse_timestamp",

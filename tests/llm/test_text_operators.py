@@ -142,13 +142,37 @@ def test_license_phrases_and_rules(spark):
     assert found[1]["labels"] == "gpl,gpl-3"
 
 
-def test_shared_lines_go_and_copies_do_not_count(spark):
-    pages = [f"Menu and footer\nown line {i}" for i in range(40)] + ["copied page\nsecond line"] * 30
-    kept = lines.drop_shared_lines(documents(spark, pages)).orderBy("doc_id").collect()
-    assert [r["text"] for r in kept] == [p.removeprefix("Menu and footer\n") for p in pages]
-
-
-def test_edited_copies_count_as_one_page(spark):
+def lines_by_hand(docs, ratio=0.05):
+    """Kept texts of (doc_id, source, text) rows, counted page by page."""
+    pages = {}
+    for doc_id, source, text in docs:
+        if text is not None:
+            pages.setdefault(source, {}).setdefault(text, []).append(doc_id)
+    kept = {}
+    for doc_id, source, text in docs:
+        lines = []
+        for line in (text or "").split("\n"):
+            holders = [min(ids) for other, ids in pages.get(source, {}).items()
+                       if line.strip(" ") in [x.strip(" ") for x in other.split("\n")]]
+            if not line.strip(" ") or len(holders) - 1 <= ratio * len(pages[source]) or min(holders) == doc_id:
+                lines.append(line)
+        kept[doc_id] = None if text is None else "\n".join(lines)
+    return kept
+
+
+def test_shared_lines_equal_counting_page_by_page(spark):
+    menu = "\n".join(f"menu entry {i}" for i in range(15))
+    pages = [f"{menu}\n{prose(i, 10)}" for i in range(40)] + ["copied page\n second line "] * 30 + [None, "", " \n"]
+    sources = ("a", "a", None)
+    docs = documents(spark, pages, sources=sources)
+    kept = {r["doc_id"]: r["text"] for r in lines.drop_shared_lines(docs).collect()}
+    assert kept == lines_by_hand([(i, sources[i % 3], text) for i, text in enumerate(pages)])
+    # A long menu goes although it is most of the page; only each site's first page keeps it.
+    assert [i for i in range(40) if "menu entry" in kept[i]] == [0, 2]
+    assert kept[41] == pages[41]
+
+
+def test_one_of_many_edited_copies_keeps_its_text(spark):
     # Made-up copies of one page: each has another word changed in one of its twelve lines.
     page = [prose(100 + k, 12).split() for k in range(12)]
     copies = []
@@ -157,8 +181,10 @@ def test_edited_copies_count_as_one_page(spark):
         edited[number][5] = f"edit{number}"
         copies.append("\n".join(["Menu and footer", *map(" ".join, edited)]))
     pages = [f"Menu and footer\n{prose(i, 30)}" for i in range(24)] + copies
-    kept = lines.drop_shared_lines(documents(spark, pages)).orderBy("doc_id").collect()
-    assert [r["text"] for r in kept] == [p.removeprefix("Menu and footer\n") for p in pages]
+    kept = {r["doc_id"]: r["text"] for r in lines.drop_shared_lines(documents(spark, pages)).collect()}
+    assert kept == lines_by_hand([(i, "a", text) for i, text in enumerate(pages)])
+    assert kept[24] == copies[0].removeprefix("Menu and footer\n").replace("\n\n", "\n")
+    assert all(f"edit{i}" in kept[24 + i] for i in range(12))
 
 
 def test_mix_comes_near_its_targets(spark):
@@ -208,6 +234,20 @@ def test_related_documents_fill_a_window_before_others():
     assert len(first) == 103 and all(number % 2 == 0 for number in first)
 
 
+def test_words_are_encoded_as_the_tokenizer_does(monkeypatch):
+    from wardscope.llm import tokens
+    # A small cache, so that words are forgotten and met again.
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 200)
+    monkeypatch.setattr(tokens, "CHUNK_CHARS", 3000)
+    rng = random.Random(7)
+    words = [f"{rng.choice(VOCABULARY)}{rng.choice(VOCABULARY)}{rng.choice(['', '', 's', '7', 'é', '.', ',', '...'])}" for _ in range(900)]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(80))) for _ in range(400)] + [None, "", "A\x1cB", words[0]]
+    tokenizer = WordTokenizer(tokenizer_definition())
+    for text, ids in zip(texts, tokenizer.encode_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert len(tokenizer.words) < 900
+
+
 def test_token_counts_cross_blocks(spark, tmp_path):
     rng = np.random.default_rng(4)
     ids = np.where(rng.random(5000) < 0.02, 9, 7).astype("<u2")

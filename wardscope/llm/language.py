@@ -7,17 +7,18 @@ compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.llm.frames import map_frames, materialize
+from wardscope.llm.frames import materialize
 
 UNDETERMINED = "und"
 
@@ -134,21 +135,28 @@ def fit_language_model(labelled: DataFrame, per_language: int = 600) -> Language
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
     counts = known.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
 
-    def extract(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = frame.assign(features=[features(text) for text in frame["text"]])
-        return rows[rows["features"].notna()][["lang", "features"]]
+    def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for begin in range(0, len(frame), TEXTS_AT_ONCE):
+                part = frame.iloc[begin:begin + TEXTS_AT_ONCE]
+                rows = [(lang, where := np.flatnonzero(f), f[where]) for lang, text in
+                        zip(part["lang"], part["text"], strict=True) if (f := features(text)) is not None]
+                yield pd.DataFrame(rows, columns=["lang", "places", "shares"])
+
+    # Texts use few of the sequences, and the sample is small, so its vectors are built row by row.
+    vector = F.udf(lambda places, shares: SparseVector(1 << BITS, places, shares), VectorUDT())
 
     sample = materialize(
         known.join(F.broadcast(counts), "lang")
         .filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-        .select("text", "lang").mapInPandas(map_frames(extract), "lang string, features array<float>"),
+        .select("text", "lang").mapInPandas(extract, "lang string, places array<int>, shares array<double>"),
         "language-sample")
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     family_of = {lang: FAMILY_OF.get(lang, lang) for lang in languages}
     families = sorted(set(family_of.values()))
     named = F.create_map(*[F.lit(x) for item in family_of.items() for x in item]) if languages else None
     rows = sample.select(
-        "lang", array_to_vector("features").alias("features"),
+        "lang", vector("places", "shares").alias("features"),
         *([named[F.col("lang")].alias("family")] if languages else [])).cache()
     model = LanguageModel(
         fit_pairwise(rows, "family", families),

@@ -125,8 +125,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
 
         pieces, size = [], 0
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(tokenizer.encode(text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+            for doc_id, ids in zip(frame["doc_id"], tokenizer.encode_all(frame["text"]), strict=True):
+                ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), SEQUENCE):
                     piece = ids[start:start + SEQUENCE]
                     full = len(piece) == SEQUENCE
@@ -193,7 +193,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, shard_toke
             np.sort(place[telling_terms(np.frombuffer(t, dtype="<u4"), rarity)[:QUERY_TERMS]]).tobytes()
             for t in frame["tokens"]])
 
+    # A partition is cut into as many shards as it takes, so their number follows the cluster.
+    partitions = min(int(total * 5 // (shard_tokens * 4)) + 1,
+                     4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # All texts are encoded by now; their words make room for the index.
+        word_tokenizer.cache_clear()
         rarity, _, mean_length = corpus.value
         # The lower half of a partition's numbers belongs to full pieces.
         next_sequence = (TaskContext.get().partitionId() << 40) + (1 << 39)
@@ -226,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, shard_toke
     together = (
         rests.select("doc_id", "start", "doc_tokens", "tokens")
         .mapInPandas(map_frames(sort_keys), "doc_id long, start long, doc_tokens long, tokens binary, telling binary")
-        .repartitionByRange(int(total * 5 // (shard_tokens * 4)) + 1, *order).sortWithinPartitions(*order)
+        .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
         .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                            "tokens binary"))
     return pieces.filter("sequence_id IS NOT NULL").select(

@@ -1,12 +1,14 @@
 """Turn texts into token ids with a public tokenizer that splits at white space.
 
-Words repeat, so each worker encodes a word once and keeps its ids while memory allows.
+Words repeat, so each worker encodes a word once and keeps its ids; the words that it has not met
+for longest make room for others. New words of many texts are encoded together.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +20,8 @@ UNUSUAL = "\x1c\x1d\x1e\x1f\u03a3"
 # Full stops and commas that are part of a longer run of signs, which is one unit.
 SIGN_RUN = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
 KEPT_WORDS, JOINED_WORDS = 200_000, 4096
+# Characters of the texts whose new words are encoded together.
+CHUNK_CHARS = 1 << 20
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -51,11 +55,21 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
+        self.words, self.chunk = Words(), 0
+        # Ids of all words in the order of their numbers, where each word's end, and when it was last met.
+        self.ids, self.ends = np.empty(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
+        self.met = np.zeros(1 << 16, dtype=np.int64)
 
     def forget(self) -> None:
-        self.words = Words()
-        self.ids, self.ends = np.empty(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
+        """Keep the half of the words that was met last."""
+        met = self.met[:len(self.words)]
+        kept = np.sort(np.argsort(-met, kind="stable")[:KEPT_WORDS // 2])
+        starts, lengths = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        self.ids[:lengths.sum()] = self.ids[ragged(starts, lengths)]
+        self.ends[1:len(kept) + 1] = np.cumsum(lengths)
+        self.met[:len(kept)] = met[kept]
+        words, self.words = list(self.words), Words()
+        self.words.update((words[old], new) for new, old in enumerate(kept.tolist()))
 
     def encode_plain(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
@@ -93,26 +107,50 @@ class WordTokenizer:
             self.ids = np.concatenate((self.ids, np.empty_like(self.ids)))
         while len(self.ends) <= len(self.words):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
+            self.met = np.concatenate((self.met, np.zeros_like(self.met)))
         self.ids[filled:filled + len(ids)] = ids
         self.ends[known + 1:len(self.words) + 1] = filled + np.cumsum(own_lengths)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of the whole text; none for null."""
+    def split(self, text: str | None) -> np.ndarray | list[str]:
+        """The words of a text as the tokenizer sees them, or the ids of an unusual text."""
         if not text:
-            return np.empty(0, dtype=np.uint32)
+            return []
         if any(c in text for c in UNUSUAL):
             return self.encode_plain(text)
         text = text.lower()
         if not SIGN_RUN.search(text):
             text = text.replace(".", " .").replace(",", " ,")
-        words = text.split()
+        return text.split()
+
+    def encode_together(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         if len(self.words) > KEPT_WORDS:
             self.forget()
-        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        found = []
+        for text in texts:
+            words = self.split(text)
+            found.append((False, np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+                         if isinstance(words, list) else (True, words))
         if self.words.new:
             self.learn()
-        starts = self.ends[numbers]
-        return self.ids[ragged(starts, self.ends[numbers + 1] - starts)]
+        self.chunk += 1
+        for encoded, numbers in found:
+            if encoded:
+                yield numbers
+                continue
+            self.met[numbers] = self.chunk
+            starts = self.ends[numbers]
+            yield self.ids[ragged(starts, self.ends[numbers + 1] - starts)]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text; none for null."""
+        chunk, size = [], 0
+        for text in texts:
+            chunk.append(text)
+            size += len(text or "")
+            if size >= CHUNK_CHARS:
+                yield from self.encode_together(chunk)
+                chunk, size = [], 0
+        yield from self.encode_together(chunk)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -16,27 +16,19 @@ from wardscope.llm.packing import pack_documents
 from wardscope.llm.similarity import one_of_each_group
 
 
-def hold_few_texts(spark: SparkSession) -> None:
-    """Hand Python workers a thousand texts at a time, so that long ones don't fill their memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language the model knows; texts that are null or have no letter go."""
-    hold_few_texts(spark)
     found = identify_languages(docs, fit_language_model(docs))
     return found.filter(found.lang_pred != UNDETERMINED).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats across pages."""
-    hold_few_texts(spark)
     return drop_shared_lines(docs).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word sequences."""
-    hold_few_texts(spark)
     return one_of_each_group(docs)
 
 
@@ -47,7 +39,6 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences, each document beside lexically similar ones."""
-    hold_few_texts(spark)
     return pack_documents(docs)
 
 

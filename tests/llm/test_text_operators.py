@@ -3,6 +3,7 @@
 All texts, names and numbers are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 import zlib
@@ -113,6 +114,19 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert found[160]["component_id"] == 0 and not found[160]["kept"]
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    base = {width: rng.standard_normal(width) for width in (3, 5, 16)}
+    vectors = [(base[width] * scale + rng.standard_normal(width) * 0.001).tolist()
+               for width, count in ((3, 30), (5, 2), (16, 4)) for scale in range(1, count + 1)] + [[2.0], [3.0], [-1.0], []]
+    for number, name in enumerate(("width", "links", "member", "block")):
+        rows = spark.createDataFrame([(i, v, str(number)) for i, v in enumerate(vectors)], f"vec_id long, embedding array<double>, {name} string")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.near_duplicates(rows).collect()}
+    expected = {i: (29, 0) for i in range(30)} | {30: (1, 30), 31: (1, 30)} | {i: (3, 32) for i in range(32, 36)}
+    assert found == expected | {36: (1, 36), 37: (1, 36), 38: (0, 38), 39: (0, 39)}
+    assert embeddings.near_duplicates(rows.filter("false")).count() == 0
+
+
 def test_base_patterns_equal_plain_regular_expressions():
     rng = random.Random(8)
     alphabet = "a1.@ +-(5)\n0Zé2"
@@ -133,11 +147,22 @@ def test_checksums_confirm_personal_data():
     assert kinds == [("card", "4111 1111 1111 1111"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789")]
 
 
+def test_accounts_in_a_row_and_whole_context_words():
+    # Made-up numbers with valid checksums.
+    text = "GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00"
+    assert [text[start:end] for kind, start, end, _ in personal_data.personal_spans(text) if kind == "iban"] == [
+        "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]
+    assert personal_data.personal_spans("taxi 123-45-6789") == []
+    assert [s[0] for s in personal_data.personal_spans("taxes: no; tax 123-45-6789")] == ["ssn"]
+
+
 def test_license_phrases_and_rules(spark):
     texts = ["Some CC-BY text, cc by", "GNU General Public License, version 3.", "All  rights\nreserved", "nothing", None]
     found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) for r in found] == [
         (6, 2, 1, 4, "cc-by"), (6, 1, 1, 1, "gpl"), (3, 1, 0, 0, "reserved"), (1, 0, None, None, ""), (0, 0, None, None, "")]
+    rest = licenses.scan_licenses(documents(spark, ["the FreeBSD license", "for noncommercial use only"])).orderBy("doc_id")
+    assert [r["labels"] for r in rest.collect()] == ["bsd-2-clause", "non-commercial"]
     # The versioned license covers the plain name, which only stays as a fixed phrase.
     assert found[1]["labels"] == "gpl,gpl-3"
 
@@ -263,14 +288,39 @@ def test_token_counts_cross_blocks(spark, tmp_path):
     assert [r["ended"] for r in found] == [True] * (len(ends) - 1) + [False]
 
 
-def test_fingerprints_measure_shared_pieces(spark):
-    one = "\n".join(prose(k, 8) for k in range(40))
-    other = "\n".join(prose(k, 8) for k in range(10, 50))
-    pieces = [fingerprints.piece_digests(t) for t in (one, other, one, "")]
-    assert fingerprints.likeness(pieces[:1] * 3 + pieces[3:], [pieces[1], pieces[2], pieces[3], pieces[3]]).tolist() == [
-        30 / 50, 1.0, 0.0, 1.0]
-    prints = fingerprints.fingerprints(pieces)
-    assert prints[0] == prints[2] != prints[1]
+def test_fingerprints_equal_plain_comparison(spark):
+    texts = [prose(k, n) for k, n in enumerate((3, 40, 200, 1, 9000, 60))] + [None, "", "Ünï 😀 x", prose(2, 200)]
+    ids = [5, 3, 90, 12, 7, 40, 41, 1, 8, 77]
+    docs = documents(spark, texts).withColumn("doc_id", F.element_at(F.array(*map(F.lit, ids)), F.col("doc_id").cast("int") + 1))
+    rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs.repartition(4)).collect()}
+    ordered = sorted(zip(ids, (t or "" for t in texts), strict=True))
+
+    def like(one, other):
+        a, b = (set(found.tolist()) for found in fingerprints.piece_digests([one, other]))
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        row = rows.pop(doc_id)
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row["near_edited"] == pytest.approx(like(text, edited)) and row["near_next"] == pytest.approx(like(text, following))
+        assert row["edited_fingerprint"] == fingerprints.Sketches(list(fingerprints.piece_digests([edited])), 12).texts()[0]
+        assert row["fingerprint"] == fingerprints.Sketches(list(fingerprints.piece_digests([text])), 12).texts()[0]
+    assert not rows
+
+
+def test_an_inserted_word_changes_the_pieces_around_it_only():
+    text = prose(3, 200)
+    for place in (0, 300, len(text)):
+        edited = f"{text[:place]} inserted {text[place:]}"
+        one, other = fingerprints.piece_digests([text, edited])
+        assert fingerprints.likeness([one], [other])[0] > 0.8
+        stored = [fingerprints.Sketches([pieces], 12).texts()[0] for pieces in (one, other)]
+        a, b = set(one.tolist()), set(other.tolist())
+        assert fingerprints.fingerprint_difference(*stored) == (a - b, b - a)
+    far = fingerprints.Sketches(list(fingerprints.piece_digests([prose(4, 2000)])), 12).texts()[0]
+    assert fingerprints.fingerprint_difference(stored[0], far) is None
 
 
 def test_languages_of_held_out_documents(spark, sf_dir):

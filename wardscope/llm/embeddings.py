@@ -54,8 +54,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
 
     Returns one row per row: vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id reachable by links, itself included) and kept (vec_id = component_id).
-    Vectors that are null or zero, hold null or non-finite components, or have another length
-    than most link with nothing. Equal vectors are compared once. No link lies below the
+    Only vectors with equally many components are compared. Those that are null or zero or hold
+    null or non-finite components link with nothing. Equal vectors are compared once. No link lies below the
     threshold; a pair right at it is found with probability ``recall``, nearer pairs surely.
     """
     table = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -65,21 +65,24 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     distinct = materialize(
         table.filter(F.coalesce(usable, F.lit(False))).groupBy("embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    common = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = common["width"] if common else 1
-    projections, tables = table_shape(common["count"] if common else 0, least_cosine, recall)
-    random = np.random.default_rng(seed)
-    directions = random.standard_normal((width, projections * tables))
-    shifts = random.uniform(0, STEP, projections * tables)
-    mixer = random.integers(1, 1 << 62, projections) * 2 + 1
+    projections, tables = table_shape(distinct.count(), least_cosine, recall)
+    mixer = np.random.default_rng(seed).integers(1, 1 << 62, projections + 1) * 2 + 1
 
     def hash_rows(frame: pd.DataFrame) -> pd.DataFrame:
-        steps = np.floor((unit_rows(frame["embedding"], width) @ directions + shifts) / STEP).astype(np.int64)
-        buckets = (steps.reshape(len(frame), tables, projections) * mixer).sum(axis=2)
+        buckets, widths = np.empty((len(frame), tables), dtype=np.int64), frame["embedding"].map(len).to_numpy()
+        for width in np.unique(widths):
+            # Vectors of one width share their directions, and the width is part of the bucket.
+            random = np.random.default_rng((seed, width))
+            directions = random.standard_normal((width, projections * tables))
+            shifts = random.uniform(0, STEP, projections * tables)
+            own = widths == width
+            units = unit_rows(frame["embedding"][own], width)
+            steps = np.floor((units @ directions + shifts) / STEP).astype(np.int64).reshape(len(units), tables, projections)
+            buckets[own] = (steps * mixer[1:]).sum(axis=2) + width * mixer[0]
         return frame.assign(buckets=list(buckets))
 
     hashed = materialize(
-        distinct.filter(F.size("embedding") == width).mapInPandas(
+        distinct.mapInPandas(
             map_frames(hash_rows),
             "embedding array<double>, first_id long, copies long, buckets array<long>"), "hashed-vectors")
     buckets = hashed.select("first_id", F.posexplode("buckets").alias("table", "bucket"))
@@ -98,12 +101,13 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in complete_groups(frames, keys, rows=5000):
             bounds = group_bounds(frame, keys)
-            units = unit_rows(frame["embedding"], width)
             ids, copies = frame["first_id"].to_numpy(), frame["copies"].to_numpy()
             earlier, blocks = np.stack(frame["buckets"].to_numpy()), frame["block"].to_numpy()
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 number, _, low, high = frame[keys].iloc[begin]
-                linked = units[begin:end] @ units[begin:end].T >= least_cosine
+                group = frame["embedding"].iloc[begin:end]
+                units = unit_rows(group, len(group.iloc[0]))
+                linked = units @ units.T >= least_cosine
                 np.fill_diagonal(linked, False)
                 labels = np.arange(end - begin)
                 for row in np.flatnonzero(linked.any(axis=1)):

@@ -1,115 +1,157 @@
-"""Document fingerprints that tell which paragraphs two versions differ in.
+"""Document fingerprints that tell which pieces two versions of a text differ in.
 
-A fingerprint is an invertible Bloom lookup table of hashed paragraph pieces. Subtracting two
-fingerprints cancels what the texts share; peeling the rest recovers the digests of the
-differing pieces. Where more differ than the tables can hold, larger ones are tried.
+A fingerprint is an invertible Bloom lookup table of hashed pieces, a few words each. Subtracting
+two fingerprints cancels what the texts share; peeling the rest recovers the digests of the
+differing pieces, and from which text each comes. Where more differ than the tables can hold,
+larger ones are tried.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.llm.similarity import mix
+from wardscope.llm.similarity import mix, word_hashes
 
-# A piece is up to eight words of one line.
-PIECE = re.compile(r"\S+(?:[^\S\n]+\S+){0,7}")
+# One word in eight ends a piece, whatever stands around it, so an edit changes the pieces it touches only.
+ENDS_PIECE = np.uint64(8)
+STEP = np.uint64(0x9E3779B97F4A7C15)
+CHECK = np.uint64(0xA5A5A5A5)
 CELLS, GROWTH, ROWS = 12, 4, 256
+# Characters of the texts whose words are hashed together.
+CHUNK_CHARS = 1 << 17
 
 
-def piece_digests(text: str) -> np.ndarray:
-    """One 64-bit digest per paragraph piece; repeats of a piece are numbered and so differ."""
-    digests = np.sort(np.array([xxhash.xxh3_64_intdigest(p) for p in PIECE.findall(text)], dtype=np.uint64))
-    first = np.searchsorted(digests, digests)
-    return mix(digests + (np.arange(len(digests)) - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def piece_digests(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """For each text one 64-bit digest per piece; repeats of a piece are numbered and so differ.
 
-
-def cells_of(digests: np.ndarray, rows: np.ndarray, cells: int) -> list[np.ndarray]:
-    """The three cells of each digest, one in each third of its row's table."""
-    third = cells // 3
-    return [rows * cells + k * third
-            + (mix(digests + np.uint64(cells * 8 + k)) % np.uint64(third)).astype(np.int64) for k in range(3)]
+    Pieces are compared by their words, A-Z lower-cased, and not by the white space between them.
+    """
+    def digests(words: np.ndarray) -> np.ndarray:
+        if not len(words):
+            return words
+        starts = np.concatenate(([0], np.flatnonzero(words[:-1] % ENDS_PIECE == 0) + 1))
+        places = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))
+        found = np.sort(mix(np.add.reduceat(mix(words + (places + 1).astype(np.uint64) * STEP), starts)))
+        repeats = (np.arange(len(found)) - np.searchsorted(found, found)).astype(np.uint64)
+        return mix(found + repeats * STEP)
+
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text)
+        size += len(text)
+        if size >= CHUNK_CHARS:
+            yield from map(digests, word_hashes(chunk))
+            chunk, size = [], 0
+    if chunk:
+        yield from map(digests, word_hashes(chunk))
 
 
 class Sketches:
     """Lookup tables of ``cells`` cells for several documents at once: counts, key sums, check sums."""
 
-    def __init__(self, documents: int, cells: int):
-        self.cells = cells
-        self.counts = np.zeros(documents * cells, dtype=np.int64)
-        self.keys = np.zeros(documents * cells, dtype=np.uint64)
-        self.checks = np.zeros(documents * cells, dtype=np.uint64)
+    def __init__(self, pieces: list[np.ndarray], cells: int):
+        self.documents, self.cells = len(pieces), cells
+        self.counts = np.zeros(self.documents * cells, dtype=np.int64)
+        self.keys = np.zeros(self.documents * cells, dtype=np.uint64)
+        self.checks = np.zeros(self.documents * cells, dtype=np.uint64)
+        rows = np.repeat(np.arange(self.documents), [len(p) for p in pieces])
+        self.add(np.concatenate(pieces).astype(np.uint64), rows, np.ones(len(rows), dtype=np.int64))
+
+    @classmethod
+    def stored(cls, fingerprint: str) -> Sketches:
+        """The table of one document from its fingerprint."""
+        table = np.frombuffer(base64.b64decode(fingerprint), dtype=np.uint64).reshape(-1, 3)
+        sketch = cls([np.empty(0, dtype=np.uint64)], len(table))
+        sketch.counts, sketch.keys, sketch.checks = table[:, 0].astype(np.int64), table[:, 1].copy(), table[:, 2].copy()
+        return sketch
 
     def add(self, digests: np.ndarray, rows: np.ndarray, signs: np.ndarray) -> None:
-        factors = signs.astype(np.uint64)
-        checks = mix(digests ^ np.uint64(0xA5A5A5A5))
-        for cell in cells_of(digests, rows, self.cells):
+        """Put each digest in three cells, one in each third of its row's table."""
+        factors, third = signs.astype(np.uint64), self.cells // 3
+        checks = mix(digests ^ CHECK)
+        for k in range(3):
+            cell = rows * self.cells + k * third + (
+                mix(digests + np.uint64(self.cells * 8 + k)) % np.uint64(third)).astype(np.int64)
             np.add.at(self.counts, cell, signs)
             np.add.at(self.keys, cell, digests * factors)
             np.add.at(self.checks, cell, checks * factors)
 
-    def peel(self, documents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Recover digests until none stands alone; per document how many, and whether all came out."""
-        recovered = np.zeros(documents, dtype=np.int64)
+    def subtract(self, other: Sketches) -> None:
+        self.counts -= other.counts
+        self.keys -= other.keys
+        self.checks -= other.checks
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Recover digests until none stands alone.
+
+        Returns their documents, the digests, their sides (1 or -1), and per document whether all came out.
+        """
+        found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64))]
         while True:
             single = np.flatnonzero(np.abs(self.counts) == 1)
             signs = self.counts[single]
             digests = self.keys[single] * signs.astype(np.uint64)
-            pure = mix(digests ^ np.uint64(0xA5A5A5A5)) * signs.astype(np.uint64) == self.checks[single]
+            pure = mix(digests ^ CHECK) * signs.astype(np.uint64) == self.checks[single]
             rows, digests, signs = single[pure] // self.cells, digests[pure], signs[pure]
             if not len(rows):
                 break
             order = np.lexsort((digests, rows))
             rows, digests, signs = rows[order], digests[order], signs[order]
             once = np.concatenate(([True], (rows[1:] != rows[:-1]) | (digests[1:] != digests[:-1])))
-            rows, digests, signs = rows[once], digests[once], signs[once]
-            self.add(digests, rows, -signs)
-            recovered += np.bincount(rows, minlength=documents)
+            found.append((rows[once], digests[once], signs[once]))
+            self.add(digests[once], rows[once], -signs[once])
         left = (self.counts != 0) | (self.keys != 0) | (self.checks != 0)
-        return recovered, ~left.reshape(documents, self.cells).any(axis=1)
+        return *map(np.concatenate, zip(*found, strict=True)), ~left.reshape(self.documents, self.cells).any(axis=1)
 
+    def texts(self) -> list[str]:
+        """Each document's table as text."""
+        table = np.stack((self.counts.astype(np.uint64), self.keys, self.checks), axis=1)
+        return [base64.b64encode(block.tobytes()).decode() for block in table.reshape(self.documents, -1)]
 
-def flat(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(pieces), np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
 
+def fingerprint_difference(one: str, other: str) -> tuple[set[int], set[int]] | None:
+    """Digests of the pieces that only one of two fingerprinted texts has; None if too many differ."""
+    sketch = Sketches.stored(one)
+    sketch.subtract(Sketches.stored(other))
+    _, digests, sides, complete = sketch.peel()
+    return (set(digests[sides > 0].tolist()), set(digests[sides < 0].tolist())) if complete[0] else None
 
-def fingerprints(pieces: list[np.ndarray]) -> list[str]:
-    """Each document's table of ``CELLS`` cells as text. Equal texts have equal fingerprints."""
-    sketches = Sketches(len(pieces), CELLS)
-    digests, rows = flat(pieces)
-    sketches.add(digests, rows, np.ones(len(rows), dtype=np.int64))
-    table = np.stack((sketches.counts.astype(np.uint64), sketches.keys, sketches.checks), axis=1)
-    return [base64.b64encode(block.tobytes()).decode() for block in table.reshape(len(pieces), -1)]
 
+def differences(some: list[np.ndarray], others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces in which pairs of documents differ: the pair's number, the digest, and its side (1 or -1).
 
-def likeness(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
-    """Shared pieces over all pieces of each pair of documents, from the difference of their tables."""
-    sizes = np.array([len(a) + len(b) for a, b in zip(some, others, strict=True)])
-    result, open_pairs, cells = np.ones(len(some)), np.flatnonzero(sizes), CELLS
+    The first try subtracts tables as small as the fingerprints; pairs that need more get larger ones.
+    """
+    found, open_pairs, cells = [], np.arange(len(some)), CELLS
     while len(open_pairs):
         failed = []
         # Fewer documents at a time as tables grow, so that memory stays bounded.
         step = max(1, ROWS * 48 // cells)
         for begin in range(0, len(open_pairs), step):
             pairs = open_pairs[begin:begin + step]
-            sketches = Sketches(len(pairs), cells)
-            for side, sign in ((some, 1), (others, -1)):
-                digests, rows = flat([side[k] for k in pairs])
-                sketches.add(digests, rows, np.full(len(rows), sign))
-            differing, complete = sketches.peel(len(pairs))
-            shared = (sizes[pairs] - differing) / 2
-            result[pairs[complete]] = (shared / np.maximum(shared + differing, 1))[complete]
+            sketches = Sketches([some[k] for k in pairs], cells)
+            sketches.subtract(Sketches([others[k] for k in pairs], cells))
+            rows, digests, sides, complete = sketches.peel()
+            own = complete[rows]
+            found.append((pairs[rows[own]], digests[own], sides[own]))
             failed.append(pairs[~complete])
         open_pairs, cells = np.concatenate(failed), cells * GROWTH
-    return result
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def likeness(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Shared pieces over all pieces of each pair of documents; 1 where both have none."""
+    pairs, _, _ = differences(some, others)
+    differing = np.bincount(pairs, minlength=len(some))
+    shared = (np.array([len(a) + len(b) for a, b in zip(some, others, strict=True)]) - differing) / 2
+    return np.where(shared + differing > 0, shared / np.maximum(shared + differing, 1), 1.0)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -158,11 +200,11 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         texts, following = [r[1] for r in rows], [r[2] for r in rows]
         edited = [text[:len(text) - len(text) // 4] + after[:len(text) // 4]
                   for text, after in zip(texts, following, strict=True)]
-        own, changed, after = ([piece_digests(t) for t in side] for side in (texts, edited, following))
+        own, changed, after = (list(piece_digests(side)) for side in (texts, edited, following))
         return pd.DataFrame({
             "doc_id": [r[0] for r in rows], "n_chars": [len(t) for t in texts],
             "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": fingerprints(own), "edited_fingerprint": fingerprints(changed),
+            "fingerprint": Sketches(own, CELLS).texts(), "edited_fingerprint": Sketches(changed, CELLS).texts(),
             "near_edited": likeness(own, changed), "near_next": likeness(own, after)})
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

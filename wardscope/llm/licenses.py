@@ -82,7 +82,8 @@ NOTICES = [
     ("isc", "licen", "(?:the )?isc licen[sc]e", 0.9),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 0.9),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?", 0.95),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?", 0.95),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?", 0.95),
+    ("bsd-2-clause", "freebsd", "freebsd licen[sc]e", 0.95),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?", 0.95),
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e", 0.85),
     ("bsd", "redistribution", "redistribution and use in source and binary forms", 0.9),
@@ -107,7 +108,8 @@ NOTICES = [
     ("proprietary", "permission", "(?:may not|must not|no part .{1,60} may) be (?:reproduced|copied|distributed)"
      "(?: .{1,60})? without (?:the )?(?:prior |express )*(?:written )?(?:permission|consent)", 0.85),
     ("no-derivatives", "training", "(?:may not|must not|not) be used (?:for|to) (?:ai|machine learning|model) training", 0.9),
-    ("non-commercial", "commercial", "(?:for )?non ?commercial use only", 0.8),
+    ("non-commercial", "commercial", "(?:for )?non commercial use only", 0.8),
+    ("non-commercial", "noncommercial", "(?:for )?noncommercial use only", 0.8),
     ("reserved", "reserved", "(?:all|some) rights (?:are )?reserved", 0.8),
     ("copyright", "copyright", "copyright (?:c )?(?:[0-9]{4} )*[0-9]{4}", 0.6),
     ("license-mention", "licen", "(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of (?:the )?)?[^ ]+", 0.3),

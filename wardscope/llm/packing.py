@@ -8,6 +8,7 @@ queries it for unused neighbours, which fill the seed's window in order of score
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,9 +21,9 @@ from wardscope.llm.frames import map_frames, materialize
 from wardscope.llm.tokens import tokenizer_definition, word_tokenizer
 
 SEQUENCE, END_OF_DOCUMENT = 2048, 1
-# A shard is packed when it holds this many tokens or documents. Spark estimates the shards'
-# limits from samples, so they aim at four fifths of it.
-SHARD_TOKENS, SHARD_DOCUMENTS = 1_000_000, 4000
+# A shard is packed when it holds this many tokens or documents. The ranges of related documents
+# are estimated from this many of them for each range, so they aim at four fifths of a shard.
+SHARD_TOKENS, SHARD_DOCUMENTS, SAMPLED = 1_000_000, 4000, 50
 QUERY_TERMS = 12
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -187,16 +188,26 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, shard_toke
     place[np.argsort(-held, kind="stable")] = np.arange(len(held))
     corpus = docs.sparkSession.sparkContext.broadcast((rarity, place, total / max(number, 1)))
 
-    def sort_keys(frame: pd.DataFrame) -> pd.DataFrame:
+    def sort_key(tokens: bytes) -> bytes:
         rarity, place, _ = corpus.value
-        return frame.assign(telling=[
-            np.sort(place[telling_terms(np.frombuffer(t, dtype="<u4"), rarity)[:QUERY_TERMS]]).tobytes()
-            for t in frame["tokens"]])
+        return np.sort(place[telling_terms(np.frombuffer(tokens, dtype="<u4"), rarity)[:QUERY_TERMS]]).tobytes()
 
     # A partition is cut into as many shards as it takes, so their number follows the cluster.
     partitions = min(int(total * 5 // (shard_tokens * 4)) + 1,
                      4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    # Keys of a few documents, as many for each partition, say where the ranges end. So every
+    # document's own key is worked out once.
+    share = min(1.0, SAMPLED * partitions / max(number, 1))
+    sampled = rests.filter(F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 20)) < share * (1 << 20)).select("tokens")
+    keys = sorted(row["telling"] for row in sampled.mapInPandas(map_frames(
+        lambda frame: pd.DataFrame({"telling": frame["tokens"].map(sort_key)})), "telling binary").collect())
+    ends = [bytes(keys[k * len(keys) // partitions]) for k in range(1, partitions)] if keys else []
+
+    def with_keys(frame: pd.DataFrame) -> pd.DataFrame:
+        telling = frame["tokens"].map(sort_key)
+        return frame.assign(telling=telling, part=telling.map(lambda key: bisect_right(ends, key)))
+
     def pack(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # All texts are encoded by now; their words make room for the index.
         word_tokenizer.cache_clear()
@@ -228,11 +239,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, shard_toke
         if rows:
             yield packed(rows)
 
-    order = ["telling", "doc_id", "start"]
+    order = ["part", "telling", "doc_id", "start"]
     together = (
         rests.select("doc_id", "start", "doc_tokens", "tokens")
-        .mapInPandas(map_frames(sort_keys), "doc_id long, start long, doc_tokens long, tokens binary, telling binary")
-        .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+        .mapInPandas(map_frames(with_keys),
+                     "doc_id long, start long, doc_tokens long, tokens binary, telling binary, part int")
+        .repartition(partitions, "part").sortWithinPartitions(*order)
         .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                            "tokens binary"))
     return pieces.filter("sequence_id IS NOT NULL").select(

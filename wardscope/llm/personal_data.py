@@ -18,13 +18,14 @@ KINDS = (*ALWAYS_KEPT, "iban", "ssn")
 # Score of a confirmed span without context, and words that raise it when they stand close before it.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
 CONTEXT = {
-    "email": ("mail", "contact", "write", "reach"),
+    "email": ("mail", "email", "contact", "write", "reach"),
     "ip": ("ip", "address", "host", "server", "login"),
-    "card": ("card", "visa", "mastercard", "amex", "credit", "debit", "pay"),
-    "phone": ("phone", "call", "tel", "mobile", "fax", "contact"),
+    "card": ("card", "visa", "mastercard", "amex", "credit", "debit", "pay", "payment"),
+    "phone": ("phone", "telephone", "call", "tel", "mobile", "fax", "contact"),
     "iban": ("iban", "account", "bank", "transfer"),
     "ssn": ("ssn", "social", "security", "tax"),
 }
+CONTEXT_WORDS = {kind: re.compile(rf"(?<!\w)(?:{'|'.join(words)})s?(?!\w)") for kind, words in CONTEXT.items()}
 CONTEXT_CHARS, CONTEXT_GAIN, LEAST_SCORE = 40, 0.3, 0.6
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -85,12 +86,14 @@ def phones(text: str) -> Spans:
 
 
 def ibans(text: str) -> Spans:
-    """Account numbers; upper-case words after the number are left out by trying shorter ends."""
-    for m in IBAN.finditer(text):
-        account = m.group()
+    """Account numbers; what follows a number is left out by trying shorter ends, and searched next."""
+    place = 0
+    while m := IBAN.search(text, place):
+        account, place = m.group(), m.start() + 4
         while len(account.replace(" ", "")) >= 15:
             if passes_mod97(account.replace(" ", "")):
-                yield m.start(), m.start() + len(account)
+                place = m.start() + len(account)
+                yield m.start(), place
                 break
             account = account.rpartition(" ")[0]
 
@@ -112,7 +115,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     for kind in kinds:
         for start, end in FINDERS[kind](text):
             before = text[max(0, start - CONTEXT_CHARS):start].lower()
-            score = min(1.0, SCORES[kind] + CONTEXT_GAIN * any(word in before for word in CONTEXT[kind]))
+            score = min(1.0, SCORES[kind] + CONTEXT_GAIN * bool(CONTEXT_WORDS[kind].search(before)))
             if kind in ALWAYS_KEPT or score >= LEAST_SCORE:
                 found.append((start, KINDS.index(kind), kind, end, score))
     return [(kind, start, end, score) for start, _, kind, end, score in sorted(found)]

@@ -19,7 +19,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 UNUSUAL = "\x1c\x1d\x1e\x1f\u03a3"
 # Full stops and commas that are part of a longer run of signs, which is one unit.
 SIGN_RUN = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
-KEPT_WORDS, JOINED_WORDS = 200_000, 4096
+KEPT_WORDS, JOINED_WORDS = 400_000, 4096
 # Characters of the texts whose new words are encoded together.
 CHUNK_CHARS = 1 << 20
 
@@ -72,7 +72,8 @@ class WordTokenizer:
         self.words.update((words[old], new) for new, old in enumerate(kept.tolist()))
 
     def encode_plain(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        # The batch method leaves out the places of tokens in the text, which takes a quarter less time.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words and the length of each.

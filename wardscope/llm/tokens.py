@@ -19,7 +19,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 UNUSUAL = "\x1c\x1d\x1e\x1f\u03a3"
 # Full stops and commas that are part of a longer run of signs, which is one unit.
 SIGN_RUN = re.compile(r"[.,](?:(?=[^\w\s]|_)|(?<=[^\w\s].)|(?<=_.))")
-KEPT_WORDS, JOINED_WORDS = 400_000, 4096
+KEPT_WORDS, JOINED_WORDS = 800_000, 4096
 # Characters of the texts whose new words are encoded together.
 CHUNK_CHARS = 1 << 20
 

@@ -38,13 +38,12 @@ def table_shape(vectors: int, least_cosine: float, recall: float) -> tuple[int,
     return projections, math.ceil(math.log(1 - recall) / math.log(1 - near ** projections))
 
 
-def unit_rows(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors scaled to length 1 in double precision; NaN rows for those that can't be compared."""
-    rows = np.full((len(vectors), width), np.nan)
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors scaled to length 1 in double precision; shorter ones are filled up with zeros."""
+    rows = np.zeros((len(vectors), vectors.map(len).max()))
     for i, vector in enumerate(vectors):
-        if vector is not None and len(vector) == width:
-            rows[i] = np.asarray(vector, dtype=np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0)
+        rows[i, :len(vector)] = vector
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -76,7 +75,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
             directions = random.standard_normal((width, projections * tables))
             shifts = random.uniform(0, STEP, projections * tables)
             own = widths == width
-            units = unit_rows(frame["embedding"][own], width)
+            units = unit_rows(frame["embedding"][own])
             steps = np.floor((units @ directions + shifts) / STEP).astype(np.int64).reshape(len(units), tables, projections)
             buckets[own] = (steps * mixer[1:]).sum(axis=2) + width * mixer[0]
         return frame.assign(buckets=list(buckets))
@@ -101,13 +100,12 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in complete_groups(frames, keys, rows=5000):
             bounds = group_bounds(frame, keys)
+            units = unit_rows(frame["embedding"])
             ids, copies = frame["first_id"].to_numpy(), frame["copies"].to_numpy()
             earlier, blocks = np.stack(frame["buckets"].to_numpy()), frame["block"].to_numpy()
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 number, _, low, high = frame[keys].iloc[begin]
-                group = frame["embedding"].iloc[begin:end]
-                units = unit_rows(group, len(group.iloc[0]))
-                linked = units @ units.T >= least_cosine
+                linked = units[begin:end] @ units[begin:end].T >= least_cosine
                 np.fill_diagonal(linked, False)
                 labels = np.arange(end - begin)
                 for row in np.flatnonzero(linked.any(axis=1)):

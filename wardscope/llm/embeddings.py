@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscope.llm.frames import (
-    complete_groups, connected_components, group_bounds, map_frames, materialize, merge_labels, pair_blocks)
+    complete_groups, connected_components, group_bounds, map_frames, materialize, pair_blocks)
 
 STEP = 2.0
 # Unrelated vectors that a bucket may hold on average, and vectors in one block of a full bucket.
@@ -47,6 +47,17 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def component_labels(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the smallest row that links lead to, itself included."""
+    labels = np.arange(len(linked), dtype=np.int32)
+    while True:
+        least = np.minimum(labels, np.where(linked, labels, np.int32(len(labels))).min(axis=1))
+        least = least[least]
+        if (least == labels).all():
+            return labels
+        labels = least
+
+
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.95,
                     seed: int = 17) -> DataFrame:
     """Group ``vectors`` (``vec_id``, ``embedding``) whose cosine is at least ``least_cosine``.
@@ -101,22 +112,26 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float
         for frame in complete_groups(frames, keys, rows=5000):
             bounds = group_bounds(frame, keys)
             units = unit_rows(frame["embedding"])
-            ids, copies = frame["first_id"].to_numpy(), frame["copies"].to_numpy()
-            earlier, blocks = np.stack(frame["buckets"].to_numpy()), frame["block"].to_numpy()
+            ids, copies, number, low, high, blocks = (
+                frame[name].to_numpy() for name in ("first_id", "copies", "table", "low", "high", "block"))
+            earlier = np.stack(frame["buckets"].to_numpy())
+            found = []
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-                number, _, low, high = frame[keys].iloc[begin]
                 linked = units[begin:end] @ units[begin:end].T >= least_cosine
                 np.fill_diagonal(linked, False)
-                labels = np.arange(end - begin)
-                for row in np.flatnonzero(linked.any(axis=1)):
-                    merge_labels(labels, np.append(np.flatnonzero(linked[row]), row))
+                near = np.flatnonzero(linked.any(axis=1))
+                if not len(near):
+                    continue
+                linked, rows = linked[np.ix_(near, near)], near + begin
+                labels = component_labels(linked)
                 # Count a pair once: in its first common table, and there in the blocks of its two rows.
-                for k in range(int(number)):
-                    linked &= earlier[begin:end, None, k] != earlier[None, begin:end, k]
-                if low != high:
-                    linked &= blocks[begin:end, None] != blocks[None, begin:end]
-                yield pd.DataFrame({"a": ids[begin:end], "b": ids[begin:end][labels],
-                                    "links": linked @ copies[begin:end]})
+                for k in range(number[begin]):
+                    linked &= earlier[rows, None, k] != earlier[None, rows, k]
+                if low[begin] != high[begin]:
+                    linked &= blocks[rows, None] != blocks[None, rows]
+                found.append((ids[rows], ids[rows[labels]], linked @ copies[rows]))
+            if found:
+                yield pd.DataFrame(dict(zip(("a", "b", "links"), map(np.concatenate, zip(*found)))))
 
     compared = materialize(
         entries.join(hashed, F.col("member") == F.col("first_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardscope.operators import (
     answers, batch, breakdowns, disparity, evidence, fairness, ledger, models, profile, quality, recommend, requests, summary)
 from wardscope.operators.cube import complaint_cube, rows_as_cube
-from wardscope.plans import clean_audit, dashboard, dispatch, reports
+from wardscope.plans import clean_audit, dashboard, dispatch, refresh, reports
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
 from wardscope.sources.tables import read_table
@@ -395,6 +395,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return dashboard.dashboard_refresh(_complaints(spark, data_dir), out_dir or scratch_path(spark, "dashboard"))
 
 
+def refresh_from_changes(spark: SparkSession, data_dir: str, last_refresh: str = "2025-12-01 00:00:00",
+                         out_dir: str | None = None) -> DataFrame:
+    """Store the dashboard reports as of ``last_refresh``, update them from later changes only, and
+    return what moved in each neighborhood. Tables go to ``out_dir`` (a fresh folder under the
+    checkpoint root by default)."""
+    return refresh.refresh_from_changes(
+        _complaints(spark, data_dir), _table(spark, data_dir, "complaint_updates"), last_refresh,
+        out_dir or scratch_path(spark, "refresh"))
+
+
 def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four report documents under ``out_dir`` and return them as (report, document)."""
     out = out_dir or scratch_path(spark, "reports")

@@ -225,6 +225,26 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.filter("taken > 3 * size").count() == 0
 
 
+def test_mix_equals_taking_documents_in_order(spark):
+    docs = documents(spark, [prose(i, 5 + i * 37 % 90) for i in range(120)], sources=("a", "b", "b", "c", None))
+    drawn = docs.select("doc_id", "source", F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1 << 52)).alias("draw"))
+    sources = {}
+    for row in mixing.mix_sources(docs).join(drawn, "doc_id").collect():
+        sources.setdefault(row.source, []).append(row)
+    assert len(sources) == 4
+    for rows in sources.values():
+        whole = int(rows[0].target / rows[0].source_size + 1e-9)
+        left = rows[0].target - whole * rows[0].source_size
+        waiting, taken = sorted(rows, key=lambda row: row.draw), set()
+        while left > 1e-6 and waiting and waiting[0]["size"] <= left:
+            left -= waiting[0]["size"]
+            taken.add(waiting.pop(0).doc_id)
+        last = min(waiting, key=lambda row: abs(row["size"] - left), default=None)
+        if last and abs(last["size"] - left) < left:
+            taken.add(last.doc_id)
+        assert {row.doc_id: row.copies for row in rows} == {row.doc_id: whole + (row.doc_id in taken) for row in rows}
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     texts = [prose(i, n) for i, n in enumerate((5, 900, 4000, 1, 0, 300, 300, 2500))] + [None, "Don't... stop, ok.  3.5_x"]
     tokenizer = WordTokenizer(tokenizer_definition()).tokenizer

@@ -2,7 +2,8 @@
 
 Each source gets a target number of words. A document first gets the whole copies that its
 source's rate makes certain; the rest of the target is filled in Pareto order, that is by
-ascending random odds divided by inclusion odds, up to the fixed number of words.
+ascending random odds divided by inclusion odds, up to the fixed number of words. The last
+document is the later one that fits the words still missing best.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> Da
 
 
 def pareto_cut(ranked: DataFrame, needs: DataFrame) -> DataFrame:
-    """(source, last_rank, last_id): where each source's Pareto order reaches its needed words.
+    """(source, last_rank, last_id, left): the last document before each source's Pareto order passes
+    its needed words, and the words still missing there.
 
     Sums over ``FANOUT`` intervals of the order find the interval that holds the cut, then
     ``FANOUT`` parts of it, then its rows, so no task sorts a whole source.
@@ -70,17 +72,32 @@ def pareto_cut(ranked: DataFrame, needs: DataFrame) -> DataFrame:
             .select("source", "id", "size", "rank", F.col("rest").alias("need"))
         )
     order = Window.partitionBy("source").orderBy("rank", "id")
-    # The document that crosses the line is taken where that ends nearer to the target.
-    taken = F.sum("size").over(order) - F.col("size") / 2 <= F.col("need")
+    taken = F.sum("size").over(order) <= F.col("need")
     return (
         rows.withColumn("taken", taken)
         .withColumn("first", F.row_number().over(order) == 1)
         .groupBy("source")
         .agg(F.max(F.when(F.col("taken"), F.struct("rank", "id"))).alias("last"),
-             F.min(F.when(F.col("first"), F.struct("rank", "id"))).alias("start"))
+             F.min(F.when(F.col("first"), F.struct("rank", "id"))).alias("start"),
+             (F.max("need") - F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0))).alias("left"))
         .select(F.col("source").alias("for_source"),
                 F.coalesce("last.rank", "start.rank").alias("last_rank"),
-                F.when(F.col("last").isNotNull(), F.col("last.id")).alias("last_id"))
+                F.when(F.col("last").isNotNull(), F.col("last.id")).alias("last_id"), "left")
+    )
+
+
+def closing_documents(ranked: DataFrame, cut: DataFrame) -> DataFrame:
+    """(source, closing_id): the document after each source's cut whose size comes nearest to the words missing.
+
+    None where the source is nearer to its target without it. Ties go to the earlier in Pareto order.
+    """
+    return (
+        ranked.join(cut, F.col("source").eqNullSafe(F.col("for_source")))
+        .filter(F.struct("rank", "id") > F.struct(F.col("last_rank").alias("rank"), F.col("last_id").alias("id")))
+        .withColumn("miss", F.abs(F.col("size") - F.col("left"))).filter("miss < left")
+        .groupBy(F.col("source").alias("closing_source"))
+        .agg(F.min(F.struct("miss", "rank", "id")).alias("closing"))
+        .select("closing_source", F.col("closing.id").alias("closing_id"))
     )
 
 
@@ -107,19 +124,24 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], cap: float, seed: in
         sizes.join(targets, F.col("source").eqNullSafe(F.col("for_source")))
         .select("source", "id", "size", pareto_rank(seed).alias("rank")).filter("rank IS NOT NULL")
     )
-    cut = pareto_cut(ranked, targets.filter("chance > 1e-9").select("for_source", "need"))
+    cut = materialize(pareto_cut(ranked, targets.filter("chance > 1e-9").select("for_source", "need")), "mix-cut")
+    closing = closing_documents(ranked, cut)
     cut = cut.withColumnRenamed("for_source", "cut_source")
     return materialize(
-        targets.join(cut, F.col("for_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"), "mix-plan")
+        targets.join(cut, F.col("for_source").eqNullSafe(F.col("cut_source")), "left")
+        .join(closing, F.col("for_source").eqNullSafe(F.col("closing_source")), "left")
+        .drop("cut_source", "closing_source", "left"), "mix-plan")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """``rows`` (id, source, ...) with the plan's columns and the copies the mix takes of each."""
     place = F.struct(pareto_rank(seed).alias("rank"), F.col("id"))
-    taken = F.coalesce(place <= F.struct(F.col("last_rank").alias("rank"), F.col("last_id").alias("id")), F.lit(False))
+    before_cut = F.col("last_rank").isNotNull() & (
+        place <= F.struct(F.col("last_rank").alias("rank"), F.col("last_id").alias("id")))
+    taken = F.coalesce(before_cut, F.lit(False)) | F.coalesce(F.col("id") == F.col("closing_id"), F.lit(False))
     return (
         rows.join(plan, F.col("source").eqNullSafe(F.col("for_source")))
-        .withColumn("copies", F.col("whole") + F.when(taken & F.col("last_rank").isNotNull(), 1).otherwise(0))
+        .withColumn("copies", F.col("whole") + F.when(taken, 1).otherwise(0))
     )
 
 

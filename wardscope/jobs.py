@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardscope.operators import (
     answers, batch, breakdowns, disparity, evidence, fairness, ledger, models, profile, quality, recommend, requests, summary)
 from wardscope.operators.cube import complaint_cube, rows_as_cube
-from wardscope.plans import clean_audit, dashboard, dispatch, refresh, reports
+from wardscope.plans import clean_audit, dashboard, dispatch, refresh, replay, reports
 from wardscope.session import scratch_path
 from wardscope.sources import csv_ingest
 from wardscope.sources.tables import read_table
@@ -321,6 +321,12 @@ def unbacked_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.unbacked_figures(_table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"))
 
 
+def cited_figures_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each figure the assistant cited beside the one the complaints gave when it answered."""
+    return replay.cited_figures_replay(
+        _table(spark, data_dir, "decisions"), _table(spark, data_dir, "calls"), _complaints(spark, data_dir))
+
+
 def question_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each question with the sitting it was asked in."""
     return answers.question_sessions(_table(spark, data_dir, "decisions"), gap_minutes)

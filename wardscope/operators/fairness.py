@@ -73,14 +73,23 @@ def score_cells(
         F.min_by("income_band", F.when(F.col("min_id").isNotNull(), F.struct("min_id", "income_band"))).alias("income_band"),
         F.sum("open_rows").alias("open_rows"),
     )
-    # Windows over one row per (partition, neighborhood): the scope's baseline, and, when
-    # open counts ignore the partition, the neighborhood's opens across all partitions.
+    # Where open counts ignore the partition, a neighborhood's opens across all partitions.
+    if part and not opens_in_partition:
+        nb = nb.withColumn("open_rows", F.sum("open_rows").over(Window.partitionBy("neighborhood")))
+    return score_neighborhoods(nb, part, config)
+
+
+def score_neighborhoods(nb: DataFrame, partition: Sequence[str] = (), config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score neighborhoods from their totals, one row per (partition, neighborhood).
+
+    Expects total_complaints, days_sum, days_n, sev_sum, sev_n (of resolved rows in scope),
+    income_band and open_rows. Windows run over these rows only.
+    """
+    part = list(partition)
     scope_window = Window.partitionBy(*part)
     nb = nb.withColumn("scope_sum", F.sum("days_sum").over(scope_window)) \
            .withColumn("scope_n", F.sum("days_n").over(scope_window)) \
            .withColumn("baseline_days", exact_mean("scope_sum", "scope_n"))
-    if part and not opens_in_partition:
-        nb = nb.withColumn("open_rows", F.sum("open_rows").over(Window.partitionBy("neighborhood")))
     nb = nb.where(F.col("total_complaints") > 0)
 
     mean = exact_mean("days_sum", "days_n")

@@ -225,9 +225,23 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.filter("taken > 3 * size").count() == 0
 
 
+def test_long_documents_have_higher_odds(spark):
+    # Two sources of equal size: the first is cut to two thirds, the second takes a third of its documents twice.
+    docs = documents(spark, [prose(i, 2000 if i % 4 < 2 else 100) for i in range(1600)], sources=("a", "b"))
+    found = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
+        F.avg(F.when(F.col("size") == 2000, F.col("copies"))), F.avg(F.when(F.col("size") == 100, F.col("copies"))))
+    # Words lie in long documents almost only, so those keep their source's rate and short ones fall below it.
+    lean = (166 - (800 * 2000 + 166 * 100) / 2100) / 1000
+    for source, long, short in found.collect():
+        whole, chance = (0, 2 / 3) if source == "a" else (1, 1 / 3)
+        assert long == pytest.approx(whole + chance, abs=0.02)
+        assert short == pytest.approx(whole + chance + chance * (1 - chance) * lean, abs=0.07)
+
+
 def test_mix_equals_taking_documents_in_order(spark):
     docs = documents(spark, [prose(i, 5 + i * 37 % 90) for i in range(120)], sources=("a", "b", "b", "c", None))
     drawn = docs.select("doc_id", "source", F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1 << 52)).alias("draw"))
+    length = lambda words: words * 1000 // (words + 500)
     sources = {}
     for row in mixing.mix_sources(docs).join(drawn, "doc_id").collect():
         sources.setdefault(row.source, []).append(row)
@@ -235,7 +249,15 @@ def test_mix_equals_taking_documents_in_order(spark):
     for rows in sources.values():
         whole = int(rows[0].target / rows[0].source_size + 1e-9)
         left = rows[0].target - whole * rows[0].source_size
-        waiting, taken = sorted(rows, key=lambda row: row.draw), set()
+        chance = left / rows[0].source_size
+        mean = sum(row["size"] * length(row["size"]) for row in rows) / rows[0].source_size
+
+        def rank(row):
+            draw = (row.draw + 0.5) / (1 << 52)
+            own = chance + chance * (1 - chance) * (length(row["size"]) - mean) / 1000
+            return draw / (1 - draw) * (1 - own) / own if chance > 1e-9 else 0
+
+        waiting, taken = sorted(rows, key=rank), set()
         while left > 1e-6 and waiting and waiting[0]["size"] <= left:
             left -= waiting[0]["size"]
             taken.add(waiting.pop(0).doc_id)

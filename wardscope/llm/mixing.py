@@ -2,8 +2,10 @@
 
 Each source gets a target number of words. A document first gets the whole copies that its
 source's rate makes certain; the rest of the target is filled in Pareto order, that is by
-ascending random odds divided by inclusion odds, up to the fixed number of words. The last
-document is the later one that fits the words still missing best.
+ascending random odds divided by inclusion odds, up to the fixed number of words. Within a
+source long documents have higher odds, because they hold more connected text; the odds are
+balanced so that the words expected still add up to the target. The last document is the later
+one that fits the words still missing best.
 """
 
 from __future__ import annotations
@@ -16,10 +18,19 @@ from pyspark.sql import functions as F
 from wardscope.llm.frames import WORD, materialize
 
 FANOUT = 1024
+# A document of this many words counts as half long.
+HALF_LONG = 500
+
+
+def length_class() -> Column:
+    """How long a document is, from 0 to 1000; whole numbers, so that their sums don't depend on the order."""
+    return F.floor(F.col("size") * 1000 / (F.col("size") + HALF_LONG))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
-    """(source, source_size, target): words per source and the words the mix should take.
+    """(source, source_size, mean_length, target): words per source and the words the mix should take.
+
+    mean_length is the mean length class of the source's words.
 
     Sources in code point order, null last, weigh ``weights`` in turn and share all words.
     No target exceeds ``cap`` times its source's size; the excess goes to the others by weight.
@@ -28,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> Da
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.array(*[F.lit(float(w)) for w in weights])
     sources = (
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sizes.groupBy("source").agg(
+            F.sum("size").alias("source_size"), F.sum(F.col("size").cast("decimal(20,0)") * length_class()).alias("lengths"))
         .withColumn("weight", F.get(turn, (F.row_number().over(by_name) - 1) % len(weights)))
         .withColumn("room", cap * F.col("source_size"))
     )
@@ -41,6 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> Da
              ) / F.sum("weight").over(later)
     return sources.withColumn("level", level).select(
         "source", "source_size",
+        F.coalesce(F.try_divide(F.col("lengths").cast("double"), F.col("source_size")), F.lit(0.0)).alias("mean_length"),
         F.least("room", F.col("weight") * F.max("level").over(everything)).alias("target"),
     )
 
@@ -104,10 +117,14 @@ def closing_documents(ranked: DataFrame, cut: DataFrame) -> DataFrame:
 def pareto_rank(seed: int) -> Column:
     """A document's place in (0, 1) in its source's order; null where the source takes no part copies.
 
-    Random odds over inclusion odds, mapped back to (0, 1) without a change of order.
+    Random odds over inclusion odds, mapped back to (0, 1) without a change of order. A document's
+    chance is its source's, moved by up to ``chance * (1 - chance)`` for its length; over the
+    source's words these moves add up to 0.
     """
+    lean = (length_class() - F.col("mean_length")) / 1000
+    chance = F.col("chance") + F.col("chance") * (1 - F.col("chance")) * lean
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = uniform / (1 - uniform) * (1 - F.col("chance")) / F.col("chance")
+    odds = uniform / (1 - uniform) * (1 - chance) / chance
     return F.when(F.col("chance") > 1e-9, odds / (1 + odds))
 
 
@@ -118,7 +135,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], cap: float, seed: in
         source_targets(sizes, weights, cap).withColumn("rate", rate)
         .withColumn("whole", F.floor(F.col("rate") + 1e-9))
         .withColumn("chance", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
-        .select(F.col("source").alias("for_source"), "source_size", "target", "whole", "chance",
+        .select(F.col("source").alias("for_source"), "source_size", "mean_length", "target", "whole", "chance",
                 (F.col("target") - F.col("whole") * F.col("source_size")).alias("need")), "mix-targets")
     ranked = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("for_source")))
@@ -134,7 +151,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], cap: float, seed: in
 
 
 def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """``rows`` (id, source, ...) with the plan's columns and the copies the mix takes of each."""
+    """``rows`` (id, source, size, ...) with the plan's columns and the copies the mix takes of each."""
     place = F.struct(pareto_rank(seed).alias("rank"), F.col("id"))
     before_cut = F.col("last_rank").isNotNull() & (
         place <= F.struct(F.col("last_rank").alias("rank"), F.col("last_id").alias("id")))
@@ -145,11 +162,14 @@ def with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def word_count() -> Column:
+    """Words of a whole text, 0 for null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """(id, source, size): words of each whole text, 0 for null."""
-    return materialize(docs.select(
-        F.col("doc_id").alias("id"), F.col("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+    """(id, source, size) of each document."""
+    return materialize(docs.select(F.col("doc_id").alias("id"), "source", word_count().alias("size")), "mix-sizes")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: float = 3.0,
@@ -158,8 +178,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: floa
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``, ``source``): doc_id, size (its
     words; 0 for null text), source_size, target, copies and taken (copies times size). Reruns
-    agree: the random odds come from a hash of ``seed`` and doc_id. Rows that share a doc_id
-    are taken or left together. An empty table gives an empty result.
+    agree: the random odds come from a hash of ``seed`` and doc_id. Repeated rows are taken or
+    left together. An empty table gives an empty result.
     """
     sizes = document_sizes(docs)
     return with_copies(sizes, mixing_plan(sizes, weights, cap, seed), seed).select(
@@ -174,7 +194,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap:
     Texts stay where they are; only the plan, a row per source, is joined to them.
     """
     plan = mixing_plan(document_sizes(docs), weights, cap, seed)
-    rows = docs.select(F.col("doc_id").alias("id"), F.col("source"), F.struct("*").alias("document"))
+    rows = docs.select(F.col("doc_id").alias("id"), "source", word_count().alias("size"), F.struct("*").alias("document"))
     return (
         with_copies(rows, plan, seed).filter("copies > 0")
         .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))

@@ -94,6 +94,17 @@ def test_similar_groups_equal_brute_force(spark):
             i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_threshold_share_an_index_list(percent):
+    rng = np.random.default_rng(1)
+    for size in (10, 19, 27, 40, 100, 150, 400, 1000):
+        common = -(-2 * size * percent // (100 + percent))
+        for _ in range(200):
+            tokens = rng.integers(0, 1 << 64, 2 * size - common, dtype=np.uint64)
+            one, other = np.sort(tokens[:size]), np.sort(np.delete(tokens, np.s_[common:size]))
+            assert np.intersect1d(similarity.block_lists(one, percent), similarity.block_lists(other, percent)).size
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -6,8 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from wardscope.operators.fairness import score_neighborhoods
 from wardscope.plans.dispatch import batch_dispatch
-from wardscope.plans.replay import FIGURES, cited_figures_replay, totals_as_of
+from wardscope.plans.replay import FIGURES, cited_figures_replay, in_order, totals_as_of
 from wardscope.sources.tables import CALLS_SCHEMA, COMPLAINTS_SCHEMA, DECISIONS_SCHEMA, read_table
 
 
@@ -62,3 +63,22 @@ def test_running_totals_equal_adding_up(spark):
     assert {(r["k"], r["at"]): r["v"] for r in found.collect()} == {
         (key, at): sum(known) if (known := [v for k, t, v in events if k == key and t <= at and v is not None]) else None
         for key, at in moments}
+
+
+def test_neighborhoods_with_known_totals_are_scored_where_they_are(spark):
+    totals = spark.range(4).selectExpr(
+        "id AS decision_key", "'Ward 1' AS neighborhood", "'low' AS income_band", "1L AS total_complaints", "1L AS open_rows",
+        "13.0BD AS days_sum", "1L AS days_n", "20.0BD AS scope_sum", "2L AS scope_n", "1.0BD AS sev_sum", "1L AS sev_n")
+    scored = score_neighborhoods(totals, ["decision_key"], totals_known=True).select("fairness_score", "is_disadvantaged")
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in scored.collect()] == [(70.0, False)] * 4
+
+
+def test_questions_meet_the_totals_before_their_slot(spark):
+    day = 24 * 3_600_000_000
+    events = spark.createDataFrame([("a", 0, 1), ("a", 9 * day, 2), ("b", 30 * day, 4), ("b", 50 * day, 8)], "k string, at long, n long")
+    questions = spark.createDataFrame([(30 * day, 1), (30 * day - 1, 2)], "at long, question int")
+    rows = in_order(events, questions, ["k"], ["n"]).collect()
+    assert sorted((r["slot"], r["turn"], r["k"], r["n"]) for r in rows if r["turn"] < 2) == [(7, 0, "a", 3), (7, 1, "b", 4)]
+    assert [r["question"] for r in rows if r["turn"] == 2] == [2, 1]
+    assert [r["turn"] for r in rows] == [0, 2, 1, 2]

@@ -196,3 +196,11 @@ def test_call_failures_match_brute_force(spark, sf_dir, odd_dir):
         got = {(r.decision_key, r.call_seq): (r.function_name, r.failure)
                for r in jobs.call_failures(spark, data_dir).collect()}
         assert got == expected
+
+
+def test_names_found_once_per_result_are_used(spark):
+    calls = spark.createDataFrame(
+        [(1, 0, "tool_query_complaints", "{}", "{}", ["Ward 9"]), (1, 1, "tool_query_complaints", "{}", "{}", ["Ward 2", None, "Ward 1"])],
+        "decision_key long, call_seq long, function_name string, args_json string, result_json string, neighborhoods array<string>")
+    assert ledger.citations(calls).first()["neighborhoods_affected"] == ["Ward 1", "Ward 2"]
+    assert ledger.citations(calls.drop("neighborhoods")).first()["neighborhoods_affected"] == []

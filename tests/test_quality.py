@@ -1,11 +1,15 @@
 """Export hygiene reports against DuckDB statements of the same results."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from tests.conftest import assert_same, duck
 from wardscope import jobs
 from wardscope.operators import quality
-from wardscope.sources.tables import read_table
+from wardscope.operators.summary import data_quality_profile
+from wardscope.sources.tables import COMPLAINTS_SCHEMA, read_table
 
 CASES = [
     ("complaint_latest", quality.COMPLAINT_LATEST_SQL),
@@ -32,3 +36,17 @@ def test_upsert_matches_sql_and_is_idempotent(spark, sf_dir, odd_dir):
         assert_same(merged, duck(data_dir, quality.COMPLAINT_UPSERT_SQL))
         again = quality.upsert_complaints(merged, updates)
         assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_distinct_values_are_counted_in_more_parts_for_more_input(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = [(i % 30, None, "Ward 1", "low", 9, "closed", day + dt.timedelta(i), day, -0.0 if i % 2 else 0.0, "a", day) for i in range(40)]
+    complaints = spark.createDataFrame(rows, COMPLAINTS_SCHEMA)
+    profile = {r["column_name"]: tuple(r)[1:] for r in data_quality_profile(complaints).collect()}
+    assert profile["id"] == (40, 0, 0, 30) and profile["date_reported"] == (40, 0, 0, 40)
+    assert profile["category"] == (40, 40, 0, 0) and profile["date_resolved"] == (40, 0, 39, 1)
+    assert profile["severity"] == (40, 0, 40, 1) and profile["resolution_days"] == (40, 0, 0, 1)
+    assert data_quality_profile(complaints.limit(0)).collect() == []
+    for splits in (3, 6):
+        plan = data_quality_profile(complaints.repartition(splits))._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\(id#\d+L?, {4 * splits}\)", plan)

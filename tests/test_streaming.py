@@ -113,3 +113,12 @@ def test_ledger_stream_includes_late_calls_and_numbers_once(spark, tmp_path):
     assert got[1].neighborhoods_affected == ["Ward 1"] and len(got[1].functions_called) == 2
     assert got[3].neighborhoods_affected == ["Ward 9"]
     assert got[2].functions_called == []
+
+
+def test_neighbouring_ids_are_looked_up_as_one_range(spark):
+    rows = spark.range(1000).where("id < 500 OR id > 900")
+    stored = spark.range(-5, 1005)
+    near = sq._near_ids(rows)
+    assert str(near).count(">=") == 2
+    kept = {r[0] for r in stored.where(near).collect()}
+    assert kept == {*range(500), *range(901, 1000)}

@@ -81,10 +81,16 @@ def _near_ids(rows: DataFrame) -> Column:
     near = F.col("id").isNull()
     if first is not None:
         width = (last - first) // ID_SPANS + 1
-        spans = rows.where("id IS NOT NULL").groupBy(F.floor((F.col("id") - first) / width)).agg(
+        spans = rows.where("id IS NOT NULL").groupBy(F.floor((F.col("id") - first) / width).alias("span")).agg(
             F.min("id").alias("low"), F.max("id").alias("high"))
-        for span in spans.collect():
-            near = near | F.col("id").between(span.low, span.high)
+        # Neighbouring spans make one range: every stored row is tested against every range.
+        ranges = []
+        for span, low, high in sorted(spans.collect()):
+            if ranges and span == ranges[-1][0] + 1:
+                low = ranges.pop()[1]
+            ranges.append((span, low, high))
+        for _, low, high in ranges:
+            near = near | F.col("id").between(low, high)
     return near
 
 

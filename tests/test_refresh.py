@@ -74,3 +74,11 @@ def test_reports_equal_a_full_refresh(spark, odd_dir, tmp_path):
     assert rows_of(got[got.neighborhood.isin(then.neighborhood)], old) == rows_of(then, card)
     assert (got[~got.neighborhood.isin(now.neighborhood)].open_complaints == 0).all()
     assert (got[~got.neighborhood.isin(then.neighborhood)].open_before == 0).all()
+
+
+def test_stored_versions_leave_out_texts_that_no_report_shows(spark, tmp_path):
+    stored = StoredDashboard(spark, str(tmp_path / "dashboard"))
+    complaint = (1, "noise", "Ward 1", "low", 3, "pending", _day(1), None, None, "made up", _day(2))
+    stored.apply(0, spark.createDataFrame([complaint], COMPLAINTS_SCHEMA), spark.createDataFrame([], UPDATES_SCHEMA))
+    written = spark.read.parquet(str(tmp_path / "dashboard" / "versions"))
+    assert written.count() == 1 and "citizen_feedback" not in written.schema.simpleString()

@@ -27,13 +27,16 @@ from wardscope.plans.dashboard import report_tables
 from wardscope.sources.store import BatchTable
 from wardscope.sources.tables import COMPLAINTS_SCHEMA, UPDATES_SCHEMA
 
-_CHANGED = ("status", "date_resolved", "resolution_days", "citizen_feedback")
+_CHANGED = ("status", "date_resolved", "resolution_days")
 
 
 def _version(schema: StructType, time: str) -> StructType:
-    """The columns but ``id``, in the order that decides which of two rows is the later one."""
+    """The columns but ``id``, in the order that decides which of two rows is the later one.
+
+    The residents' texts are left out: no report shows them, and they are most of a row.
+    """
     first = [schema[time], schema["status"]]
-    return StructType(first + [f for f in schema.fields if f.name not in ("id", time, "status")])
+    return StructType(first + [f for f in schema.fields if f.name not in ("id", time, "status", "citizen_feedback")])
 
 
 EXPORTED, CHANGE = _version(COMPLAINTS_SCHEMA, "received_at"), _version(UPDATES_SCHEMA, "updated_at")
@@ -64,7 +67,7 @@ def current_complaints(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("exported").isNotNull()).select("id", *[
         (F.when(applies, F.col(f"change.{name}")).otherwise(F.col(f"exported.{name}")) if name in _CHANGED
          else F.col(f"exported.{name}")).alias(name)
-        for name in COMPLAINTS_SCHEMA.fieldNames() if name != "id"])
+        for name in EXPORTED.fieldNames()])
 
 
 def _same_cell(left: DataFrame, right: DataFrame) -> Column:
@@ -128,19 +131,24 @@ class StoredDashboard:
 
     def apply(self, batch: int, complaints: DataFrame, updates: DataFrame) -> None:
         """Take in new export rows and status changes, and write every report anew from the changed cube."""
-        earlier = self.versions.before(batch)
-        brought = versions_of(complaints, updates).checkpoint(eager=True)
+        last = self.cubes.every().where(F.col("batch") < batch).agg(F.max("batch")).first()[0]
+        brought = versions_of(complaints, updates)
+        # The first batch has nothing to be compared with, and is stored as it comes.
+        cube = (complaint_cube(current_complaints(self.versions.write(batch, brought))) if last is None
+                else self._changed(batch, last, brought))
+        reports = report_tables(self.cubes.write(batch, cube), self.config)
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:  # small jobs that share the executors
+            list(pool.map(lambda name: self._table(name, reports[name].schema).write(batch, reports[name]), reports))
+
+    def _changed(self, batch: int, last: int, brought: DataFrame) -> DataFrame:
+        """Store the versions ``brought`` by ``batch`` and return the cube after ``last`` with what they change."""
+        earlier, brought = self.versions.before(batch), brought.checkpoint(eager=True)
         known = latest_versions(earlier.join(brought.select("id"), "id", "left_semi")).checkpoint(eager=True)
         touched = self.versions.write(batch, latest_versions(known.unionByName(brought)))
         counted = ("id", "date_reported", *CUBE_KEYS)
         before, after = (current_complaints(rows).select(*counted) for rows in (known, touched))
         everything = current_complaints(latest_versions(earlier.unionByName(touched)))
-        last = self.cubes.every().where(F.col("batch") < batch).agg(F.max("batch")).first()[0]
-        cube = complaint_cube(after) if last is None else changed_cube(
-            self.cubes.of(last), before.exceptAll(after), after.exceptAll(before), everything)
-        reports = report_tables(self.cubes.write(batch, cube), self.config)
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:  # small jobs that share the executors
-            list(pool.map(lambda name: self._table(name, reports[name].schema).write(batch, reports[name]), reports))
+        return changed_cube(self.cubes.of(last), before.exceptAll(after), after.exceptAll(before), everything)
 
 
 def refresh_from_changes(complaints: DataFrame, updates: DataFrame, last_refresh: str, root: str,

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardscope.llm import embeddings, fingerprints, language, licenses, lines, mixing, packing, personal_data, similarity
-from wardscope.llm.frames import connected_components
+from wardscope.llm.frames import connected_components, likely_among
 from wardscope.llm.token_files import count_tokens
 from wardscope.llm.tokens import WordTokenizer, tokenizer_definition
 
@@ -94,6 +94,35 @@ def test_similar_groups_equal_brute_force(spark):
             i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_index_lists_are_dealt_out_once_however_large_the_tables(spark, monkeypatch):
+    plans = []
+
+    def components(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connected_components(edges)
+
+    monkeypatch.setattr(similarity, "connected_components", components)
+    texts = [prose(seed // 2, 40) for seed in range(12)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # No table counts as small enough to be broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = similarity.similar_groups(documents(spark, texts)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i // 2 * 2 for i in range(12)}
+    assert "Join" not in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_rows_without_a_partner_mostly_go_before_a_join(spark):
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "key")
+    wanted = rows.filter("key % 100 = 0")
+    left = likely_among(rows, wanted, "key")
+    assert left.columns == ["key"]
+    assert left.join(wanted, "key", "left_semi").count() == 400
+    assert left.count() < 500
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sets_at_the_threshold_share_an_index_list(percent):
     rng = np.random.default_rng(1)

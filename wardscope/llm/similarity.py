@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardscope.llm.frames import (
-    complete_groups, connected_components, group_bounds, map_frames, materialize, merge_labels, pair_blocks)
+    complete_groups, connected_components, group_bounds, likely_among, materialize, merge_labels, pair_blocks)
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -174,36 +174,42 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links, itself included). Null texts and texts without words link with nothing. Equal sets
     are joined once, whatever the number of copies.
     """
-    def index(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = list(shingle_sets(frame["text"], words))
-        return pd.DataFrame({
-            "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
-            "content": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets],
-            "lists": [block_lists(s, percent) if len(s) else None for s in sets]})
+    def index(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A task's copies of a set share one row of lists.
+        listed: set[int | None] = {None}
+        for frame in frames:
+            sets = list(shingle_sets(frame["text"], words))
+            contents = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
+            lists = []
+            for content, own in zip(contents, sets, strict=True):
+                lists.append(None if content in listed else block_lists(own, percent))
+                listed.add(content)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
+                                "content": pd.array(contents, dtype="Int64"), "lists": lists})
 
     texts = docs.select("doc_id", "text")
     indexed = materialize(texts.mapInPandas(
-        map_frames(index), "doc_id long, n_shingles long, content long, lists array<long>"), "shingles")
+        index, "doc_id long, n_shingles long, content long, lists array<long>"), "shingles")
     first = materialize(
         indexed.filter("content IS NOT NULL").groupBy(F.col("content").alias("same"), F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("first_id")), "distinct-sets")
-    # Neighbours in a list are enough to gather all its sets in one family.
+    # Neighbours in a list are enough to gather all its sets in one family. Sets go by their content,
+    # so the lists, which are large, are dealt out once and never joined.
     entries = (
-        indexed.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-        .select("doc_id", F.explode("lists").alias("list"))
-        .withColumn("neighbour", F.lag("doc_id").over(Window.partitionBy("list").orderBy("doc_id")))
-    )
-    families = materialize(connected_components(
-        entries.filter("neighbour IS NOT NULL").select(F.col("doc_id").alias("a"), F.col("neighbour").alias("b"))),
-        "families")
-    sizes = (
-        families.join(indexed, F.col("node") == F.col("doc_id")).groupBy(F.col("component").alias("family"))
-        .agg((F.floor(F.sum("n_shingles") / BLOCK_SHINGLES) + 1).alias("blocks"))
+        indexed.select("content", F.explode("lists").alias("list"))
+        .withColumn("neighbour", F.lag("content").over(Window.partitionBy("list").orderBy("content")))
     )
+    families = connected_components(
+        entries.filter("neighbour <> content").select(F.col("content").alias("a"), F.col("neighbour").alias("b")))
+    related = materialize(
+        families.join(first, F.col("node") == F.col("same"))
+        .groupBy(F.col("first_id").alias("member"), F.col("component").alias("of_family"))
+        .agg(F.sum("size").alias("size")), "families")
+    sizes = related.groupBy(F.col("of_family").alias("family")).agg(
+        (F.floor(F.sum("size") / BLOCK_SHINGLES) + 1).alias("blocks"))
     members = materialize(
-        families.join(sizes, F.col("component") == F.col("family"))
-        .select(F.col("node").alias("member"), "family",
-                F.explode(pair_blocks(F.col("blocks"), F.xxhash64("node"))).alias("pair"))
+        related.join(sizes, F.col("of_family") == F.col("family"))
+        .select("member", "family", F.explode(pair_blocks(F.col("blocks"), F.xxhash64("member"))).alias("pair"))
         .select("member", "family", "pair.low", "pair.high"), "family-blocks")
     keys = ["family", "low", "high"]
 
@@ -216,7 +222,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 yield pd.DataFrame({"a": ids[begin:end], "b": ids[begin:end][labels]})
 
     links = materialize(
-        members.join(texts.withColumnRenamed("doc_id", "member"), "member")
+        members.join(likely_among(texts.withColumnRenamed("doc_id", "member"), related, "member"), "member")
         .repartition(*keys).sortWithinPartitions(*keys, "member")
         .mapInPandas(link, "a long, b long").filter("a <> b"), "links")
     groups = connected_components(links)

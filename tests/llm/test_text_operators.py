@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardscope.llm import embeddings, fingerprints, language, licenses, lines, mixing, packing, personal_data, similarity
-from wardscope.llm.frames import connected_components, likely_among
+from wardscope.llm.frames import BATCH_SETTING, connected_components, likely_among, materialize
 from wardscope.llm.token_files import count_tokens
 from wardscope.llm.tokens import WordTokenizer, tokenizer_definition
 
@@ -355,6 +355,17 @@ def test_words_are_encoded_as_the_tokenizer_does(monkeypatch):
     assert len(tokenizer.words) < 900
 
 
+def test_python_gets_few_rows_at_once_while_a_table_is_written(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield frame.head(1).assign(id=len(frame))
+
+    before = spark.conf.get(BATCH_SETTING)
+    rows = materialize(spark.range(0, 5000, 1, 1).mapInPandas(sizes, "id long"), "sizes").collect()
+    assert [row.id for row in rows] == [1000] * 5
+    assert spark.conf.get(BATCH_SETTING) == before
+
+
 def test_token_counts_cross_blocks(spark, tmp_path):
     rng = np.random.default_rng(4)
     ids = np.where(rng.random(5000) < 0.02, 9, 7).astype("<u2")

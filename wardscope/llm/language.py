@@ -18,7 +18,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.llm.frames import materialize
+from wardscope.llm.frames import materialize, releasing
 
 UNDETERMINED = "und"
 
@@ -174,9 +174,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        labels, scores = model.value.predict(texts)
-        return pd.DataFrame({"lang_pred": labels, "score": scores})
+    @releasing
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            labels, scores = model.value.predict(texts)
+            yield pd.DataFrame({"lang_pred": labels, "score": scores})
 
     kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, predict("text").alias("language_found")).select(

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.llm.frames import map_frames, materialize
+from wardscope.llm.frames import map_frames, materialize, releasing
 from wardscope.llm.tokens import tokenizer_definition, word_tokenizer
 
 SEQUENCE, END_OF_DOCUMENT = 2048, 1
@@ -142,7 +142,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
             yield table(pieces)
 
     return materialize(docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, start long, length long, doc_tokens long, sequence_id long, tokens binary"), "tokens")
+        releasing(encode), "doc_id long, start long, length long, doc_tokens long, sequence_id long, "
+                           "tokens binary"), "tokens")
 
 
 def document_frequencies(pieces: DataFrame) -> np.ndarray:
@@ -245,7 +246,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, shard_toke
         .mapInPandas(map_frames(with_keys),
                      "doc_id long, start long, doc_tokens long, tokens binary, telling binary, part int")
         .repartition(partitions, "part").sortWithinPartitions(*order)
-        .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
+        .mapInPandas(releasing(pack), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                            "tokens binary"))
     return pieces.filter("sequence_id IS NOT NULL").select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "tokens",

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardscope.llm.frames import (
-    complete_groups, connected_components, group_bounds, likely_among, materialize, merge_labels, pair_blocks)
+    complete_groups, connected_components, group_bounds, likely_among, materialize, merge_labels, pair_blocks,
+    releasing)
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -189,7 +190,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     texts = docs.select("doc_id", "text")
     indexed = materialize(texts.mapInPandas(
-        index, "doc_id long, n_shingles long, content long, lists array<long>"), "shingles")
+        releasing(index), "doc_id long, n_shingles long, content long, lists array<long>"), "shingles")
     first = materialize(
         indexed.filter("content IS NOT NULL").groupBy(F.col("content").alias("same"), F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("first_id")), "distinct-sets")
@@ -224,7 +225,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links = materialize(
         members.join(likely_among(texts.withColumnRenamed("doc_id", "member"), related, "member"), "member")
         .repartition(*keys).sortWithinPartitions(*keys, "member")
-        .mapInPandas(link, "a long, b long").filter("a <> b"), "links")
+        .mapInPandas(releasing(link), "a long, b long").filter("a <> b"), "links")
     groups = connected_components(links)
     labelled = materialize(
         first.join(groups, F.col("first_id") == F.col("node"), "left")

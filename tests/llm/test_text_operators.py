@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardscope.llm import embeddings, fingerprints, language, licenses, lines, mixing, packing, personal_data, similarity
 from wardscope.llm.frames import BATCH_SETTING, connected_components, likely_among, materialize
 from wardscope.llm.token_files import count_tokens
-from wardscope.llm.tokens import WordTokenizer, tokenizer_definition
+from wardscope.llm.tokens import Words, WordTokenizer, tokenizer_definition
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "pu") for b in ("ra", "se", "ti", "vo", "zu", "x")]
@@ -355,6 +355,28 @@ def test_words_are_encoded_as_the_tokenizer_does(monkeypatch):
     assert len(tokenizer.words) < 900
 
 
+def test_odd_signs_are_encoded_as_the_tokenizer_does():
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("'stremvld.,_-1$ aéQß\x01\x7f|<>\u0301\u1112\u1161\n\xa0") for _ in range(60)) for _ in range(500)]
+    tokenizer = WordTokenizer(tokenizer_definition())
+    for text, ids in zip(texts, tokenizer.encode_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_repeated_words_are_looked_up_once_for_many_texts():
+    looked_up = []
+
+    class Noted(Words):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    tokenizer = WordTokenizer(tokenizer_definition())
+    tokenizer.words = Noted()
+    assert len(list(tokenizer.encode_all(["the same words"] * 50))) == 50
+    assert sorted(looked_up) == ["same", "the", "words"]
+
+
 def test_python_gets_few_rows_at_once_while_a_table_is_written(spark):
     def sizes(frames):
         for frame in frames:

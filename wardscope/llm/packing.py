@@ -30,7 +30,9 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 def telling_terms(document: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Tokens that the document shares with others, the most telling first."""
-    terms, times = np.unique(document, return_counts=True)
+    ids = np.sort(document)
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    terms, times = ids[first], np.diff(first, append=len(ids))
     telling = rarity[terms] * times / (times + SATURATION)
     order = np.argsort(-telling, kind="stable")
     return terms[order[telling[order] > 0]]
@@ -152,10 +154,11 @@ def document_frequencies(pieces: DataFrame) -> np.ndarray:
         held = np.zeros(0, dtype=np.int64)
         for frame in frames:
             for tokens in frame["tokens"]:
-                terms = np.unique(np.frombuffer(tokens, dtype="<u4"))
-                if terms[-1] >= len(held):
-                    held = np.concatenate((held, np.zeros(int(terms[-1]) + 1, dtype=np.int64)))
-                held[terms] += 1
+                terms = np.frombuffer(tokens, dtype="<u4")
+                largest = int(terms.max())
+                if largest >= len(held):
+                    held = np.concatenate((held, np.zeros(largest + 1, dtype=np.int64)))
+                held[terms] += 1  # once for each term, however often the row has it
         terms = np.flatnonzero(held)
         yield pd.DataFrame({"term": terms, "held": held[terms]})
 
